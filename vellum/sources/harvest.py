@@ -70,7 +70,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     an undeclared entity such as ``&nbsp;`` counts as malformed.
     """
     parsed = F.from_xml(protect_lt(F.col("xml")), RECORD_SCHEMA, XML_OPTIONS)
-    return records.withColumn("rec", parsed).withColumn(
+    # The record is produced by a generator over a one-element array.  Filters
+    # on its fields then stay above the parse instead of being pushed below it
+    # with the parse copied into each predicate, so every record is parsed once.
+    return records.select("*", F.explode(F.array(parsed)).alias("rec")).withColumn(
         "harvest_day", harvest_day(F.col("source_file"))
     )
 
@@ -84,7 +87,7 @@ def is_article() -> Column:
 
 
 def is_deletion() -> Column:
-    return is_well_formed() & (F.col("rec.header._status") == F.lit("deleted"))
+    return is_well_formed() & F.coalesce(F.col("rec.header._status") == F.lit("deleted"), F.lit(False))
 
 
 def has_header_identifier() -> Column:
