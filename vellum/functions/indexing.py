@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 def dense_index(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:
     """Adds ``name``: 0-based consecutive positions in ``order`` (which must be total)."""
+    # An explicit partition count keeps adaptive execution from coalescing the
+    # range partitions differently in the two branches that read them.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        df.orderBy(*order)
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
