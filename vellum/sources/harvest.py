@@ -119,6 +119,27 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.substring_index(file_path, bare + "/", -1)
 
 
+def split_records(raw: DataFrame, root: str) -> DataFrame:
+    """(source_file, xml) from text chunks cut at ``</record>``; works on batch and streaming input.
+
+    ``raw`` holds ``file_path`` and ``value``.  A chunk can hold a truncated
+    record before the next one; it is split at every ``<record`` start tag.
+    The last piece of a chunk was closed by the separator, unless the chunk is
+    the end of the file; every other piece is a truncated record.
+    """
+    pieces = raw.select(
+        "file_path",
+        F.posexplode(F.split(F.col("value"), r"(?=<record[\s>/])")).alias("i", "piece"),
+        F.size(F.split(F.col("value"), r"(?=<record[\s>/])")).alias("n"),
+        F.col("value").contains("</records>").alias("file_tail"),
+    ).where(F.col("piece").rlike(r"^<record[\s>/]"))
+    closed = (F.col("i") == F.col("n") - 1) & ~F.col("file_tail")
+    xml = F.when(closed, F.concat(F.col("piece"), F.lit("</record>"))).otherwise(
+        F.regexp_replace(F.col("piece"), r"\s*(</records>\s*)?$", "")
+    )
+    return pieces.select(relative_path(F.col("file_path"), root).alias("source_file"), xml.alias("xml"))
+
+
 def read_harvest_tree(spark: SparkSession, root: str) -> DataFrame:
     """Records of a harvest tree of gzipped XML files, one row per record.
 
@@ -137,18 +158,4 @@ def read_harvest_tree(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
-    pieces = raw.select(
-        "file_path",
-        F.posexplode(F.split(F.col("value"), r"(?=<record[\s>/])")).alias("i", "piece"),
-        F.size(F.split(F.col("value"), r"(?=<record[\s>/])")).alias("n"),
-        F.col("value").contains("</records>").alias("file_tail"),
-    ).where(F.col("piece").rlike(r"^<record[\s>/]"))
-    # The last piece of a chunk was closed by the separator, unless the chunk
-    # is the end of the file; every other piece is a truncated record.
-    closed = (F.col("i") == F.col("n") - 1) & ~F.col("file_tail")
-    xml = F.when(closed, F.concat(F.col("piece"), F.lit("</record>"))).otherwise(
-        F.regexp_replace(F.col("piece"), r"\s*(</records>\s*)?$", "")
-    )
-    return pieces.select(
-        relative_path(F.col("file_path"), root).alias("source_file"), xml.alias("xml")
-    )
+    return split_records(raw, root)
