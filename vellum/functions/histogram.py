@@ -17,17 +17,24 @@ SCHEMA = "measure string, bin int, lower double, upper double, n bigint"
 def histograms(df: DataFrame, measures: dict[str, Column], bins: int = 10) -> DataFrame:
     """(measure, bin, lower, upper, n) for several measures in one scan.
 
-    The ranges are one small aggregate (two numbers per measure) brought to
-    the driver; the counts are a grouped aggregation combined map-side, so only
-    ``measures x bins`` keys reach the shuffle whatever the data size.
+    The input is read once: it is reduced to counts per distinct value (a
+    grouped aggregation combined map-side), which is checkpointed.  The ranges
+    (two numbers per measure) come to the driver and the bins are summed from
+    the value counts.
     """
     spark = df.sparkSession
+    from vellum.session import checkpoint_dir
+
+    checkpoint_dir(spark)
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("double").alias("x")) for k, v in measures.items()])
         ).alias("m")
     ).select("m.*").where(F.col("x").isNotNull())
-    ranges = {r["measure"]: (r["lo"], r["hi"]) for r in long.groupBy("measure").agg(
+    # One pass over the input: counts per distinct value, a table bounded by
+    # the number of distinct values, not by the number of rows.
+    values = long.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    ranges = {r["measure"]: (r["lo"], r["hi"]) for r in values.groupBy("measure").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
     if not ranges:
         return spark.createDataFrame([], SCHEMA)
@@ -43,7 +50,7 @@ def histograms(df: DataFrame, measures: dict[str, Column], bins: int = 10) -> Da
         lo_col = F.when(F.col("measure") == name, F.lit(lo)).otherwise(lo_col)
         hi_col = F.when(F.col("measure") == name, F.lit(hi)).otherwise(hi_col)
     b = F.least(F.floor((F.col("x") - lo_col) * F.lit(float(bins)) / (hi_col - lo_col)), F.lit(bins - 1)).cast("int")
-    counts = long.groupBy("measure", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("measure", b.alias("bin")).agg(F.sum("c").alias("n"))
     frame = spark.createDataFrame(
         [(name, i, lo + i * (hi - lo) / bins, lo + (i + 1) * (hi - lo) / bins) for name, lo, hi in bounds for i in range(bins)],
         "measure string, bin int, lower double, upper double",

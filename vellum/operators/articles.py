@@ -231,6 +231,30 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     before the shuffle: a hot id that holds a large share of all rows is
     reduced inside every map task and never lands whole in one task.
     """
+    return current_articles(_winners(versions))
+
+
+def latest_articles(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """One row per article id: its latest well-formed version, deletions applied."""
+    return latest_versions(versioned_records(records, extra))
+
+
+def merge_batch(state: DataFrame | None, batch_records: DataFrame) -> DataFrame:
+    """Merges one harvest batch into the versioned article state.
+
+    The state keeps, per id, the winning record (article or deletion, with its
+    ordering keys and raw xml), so a later, older delivery can never bring a
+    deleted or superseded article back.  Because the winner is a maximum,
+    merging batches in any order, or a batch twice, gives the same state.
+    Use ``current_articles`` to read the visible table.
+    """
+    incoming = versioned_records(batch_records)
+    if state is None:
+        return _winners(incoming)
+    return _winners(state.unionByName(incoming))
+
+
+def _winners(versions: DataFrame) -> DataFrame:
     value_cols = [c for c in versions.columns if c not in ("id", "datestamp", "harvest_day", "xml")]
     ordered = F.struct(
         F.col("datestamp").alias("datestamp"),
@@ -239,9 +263,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         *[F.col(c).alias(c) for c in value_cols],
     )
     best = versions.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(ordered).alias("v"))
-    return best.select("id", "v.*").where(~F.col("deleted")).drop("deleted")
+    return best.select("id", "v.*").select(*versions.columns)
 
 
-def latest_articles(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """One row per article id: its latest well-formed version, deletions applied."""
-    return latest_versions(versioned_records(records, extra))
+def current_articles(state: DataFrame) -> DataFrame:
+    """The visible article table of a merged state: winners that are not deletions."""
+    return state.where(~F.col("deleted")).drop("deleted", "xml")

@@ -19,10 +19,6 @@ from vellum.sources.harvest import is_article, is_deletion, is_well_formed, pars
 NON_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 # A start or empty-element tag: optional prefix, local name, attributes, optional '/'.
 START_TAG = r"<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
-# Any tag of the element stream: start, end or empty-element.
-ANY_TAG = r"</?(?:[A-Za-z_][\w.-]*:)?[A-Za-z_][\w.-]*(?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*/?>"
-# One attribute name inside a tag, with its optional prefix.
-ATTRIBUTE_NAME = r"\s([^\s=/>]+)\s*="
 
 
 def markup(xml: Column) -> Column:
@@ -149,59 +145,52 @@ def tag_vocabulary(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _local(name: Column) -> Column:
-    return F.regexp_extract(name, r"([^:]*)$", 1)
+def _path_counts(batches):
+    """Per record: every element and attribute path below the root and how often it occurs."""
+    import xml.etree.ElementTree as ET
+    from collections import Counter
+
+    import pandas as pd
+
+    def local(name: str) -> str:
+        return name.rsplit("}", 1)[-1].rsplit(":", 1)[-1]
+
+    for pdf in batches:
+        paths, counts = [], []
+        for xml in pdf["xml"]:
+            try:
+                root = ET.fromstring(xml)
+            except ET.ParseError:
+                continue
+            seen: Counter = Counter()
+            stack = [(root, local(root.tag))]
+            while stack:
+                el, path = stack.pop()
+                if el is not root:
+                    seen[path] += 1
+                for attr in el.attrib:
+                    seen[path + "/@" + local(attr)] += 1
+                for child in el:
+                    if isinstance(child.tag, str):
+                        stack.append((child, path + "/" + local(child.tag)))
+            paths.append(list(seen.keys()))
+            counts.append(list(seen.values()))
+        yield pd.DataFrame({"paths": paths, "counts": counts})
 
 
-def element_paths(xml: Column) -> Column:
-    """Every element and attribute path of one record, one entry per occurrence.
+def schema_profile(parsed: DataFrame) -> DataFrame:
+    """Each element and attribute path below record: records holding it and its largest repeat.
 
-    The tag stream is walked with ``aggregate`` and a stack of open element
-    names, entirely in the JVM.  Namespace prefixes are dropped and namespace
-    declarations are not attributes.
+    Each task walks its records' element trees (a small per-record helper on
+    Arrow batches) and emits one (path, occurrences) entry per path of a
+    record; Spark then aggregates the paths across the corpus.
     """
-    tags = F.regexp_extract_all(markup(xml), F.lit(ANY_TAG), 0)
-    init = F.struct(
-        F.array().cast("array<string>").alias("stack"),
-        F.array().cast("array<string>").alias("paths"),
-    )
-
-    def step(acc: Column, tag: Column) -> Column:
-        closing = tag.startswith("</")
-        name = F.regexp_extract(tag, r"^</?(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)", 1)
-        empty = tag.endswith("/>")
-        path = F.array_join(F.concat(acc["stack"], F.array(name)), "/")
-        attrs = F.filter(
-            F.regexp_extract_all(F.regexp_replace(tag, r"\"[^\"]*\"|'[^']*'", "\"\""), F.lit(ATTRIBUTE_NAME), 1),
-            lambda a: (a != "xmlns") & ~a.startswith("xmlns:"),
-        )
-        attr_paths = F.transform(attrs, lambda a: F.concat(path, F.lit("/@"), _local(a)))
-        opened = F.struct(
-            F.when(empty, acc["stack"]).otherwise(F.concat(acc["stack"], F.array(name))).alias("stack"),
-            F.concat(acc["paths"], F.array(path), attr_paths).alias("paths"),
-        )
-        closed = F.struct(
-            F.slice(acc["stack"], 1, F.greatest(F.size(acc["stack"]) - 1, F.lit(0))).alias("stack"),
-            acc["paths"].alias("paths"),
-        )
-        return F.when(closing, closed).otherwise(opened)
-
-    return F.aggregate(tags, init, step)["paths"]
-
-
-def schema_profile(parsed: DataFrame) -> DataFrame:
-    """Each element and attribute path below record: records holding it and its largest repeat."""
-    per_record = parsed.where(is_well_formed()).select(element_paths(F.col("xml")).alias("paths"))
-    counted = per_record.select(
-        F.explode(
-            F.transform(
-                F.array_distinct("paths"),
-                lambda p: F.struct(p.alias("path"), F.size(F.filter("paths", lambda x: x == p)).alias("n")),
-            )
-        ).alias("e")
+    per_record = parsed.where(is_well_formed()).select("xml").mapInPandas(
+        _path_counts, "paths array<string>, counts array<bigint>"
     )
-    return counted.groupBy(F.col("e.path").alias("path")).agg(
-        F.count(F.lit(1)).alias("records"), F.max("e.n").cast("long").alias("max_repeat")
+    entries = per_record.select(F.explode(F.arrays_zip("paths", "counts")).alias("e"))
+    return entries.groupBy(F.col("e.paths").alias("path")).agg(
+        F.count(F.lit(1)).alias("records"), F.max("e.counts").cast("long").alias("max_repeat")
     )
 
 

@@ -63,12 +63,28 @@ def harvest_day(source_file: Column) -> Column:
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spreads a batch of records over all cores when it arrives in fewer partitions.
+
+    Parsing is the costly step of every job, so a few large input splits (a
+    small table, or a handful of unsplittable gzip files) would leave most
+    cores idle.  Large inputs already come in many splits and are left as they are.
+    """
+    if records.isStreaming:
+        return records
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target)
+    return records
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Adds ``rec``, the record parsed with the fixed schema, and ``harvest_day``.
 
     ``rec._corrupt_record`` is set for records that are not well-formed XML;
     an undeclared entity such as ``&nbsp;`` counts as malformed.
     """
+    records = spread(records)
     parsed = F.from_xml(protect_lt(F.col("xml")), RECORD_SCHEMA, XML_OPTIONS)
     # The record is produced by a generator over a one-element array.  Filters
     # on its fields then stay above the parse instead of being pushed below it
