@@ -328,3 +328,21 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_length_quantiles(articles(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over harvest_files: the harvest tree summary.
+HARVEST_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT path, length,
+         nullif(regexp_extract(path, '(^|/)(\d{4}-\d{2}-\d{2})_\d{4}-\d{2}-\d{2}/', 2), '') AS day,
+         regexp_matches(path, '(^|/)records[^/]*\.xml\.gz$') AS is_record
+  FROM harvest_files
+)
+SELECT count(DISTINCT day) AS days,
+       count(*) FILTER (WHERE is_record) AS record_files,
+       count(*) FILTER (WHERE NOT is_record) AS other_files,
+       coalesce(sum(length) FILTER (WHERE is_record), 0) AS bytes,
+       min(CAST(day AS DATE)) AS first_day,
+       max(CAST(day AS DATE)) AS last_day
+FROM f
+"""
