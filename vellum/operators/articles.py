@@ -205,13 +205,16 @@ def article_rows(records: DataFrame, extra: list[Column] | None = None) -> DataF
     return parsed.select(*article_columns(), *(extra or []))
 
 
-def versioned_records(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """Article and deletion records with the keys that order their versions.
+def versioned_records(
+    records: DataFrame, extra: list[Column] | None = None, with_deletions: bool = True
+) -> DataFrame:
+    """Article records, and deletion records unless left out, with the keys that order their versions.
 
     Adds ``datestamp`` (NULL when missing or invalid), ``deleted`` and the raw
     ``xml``, which breaks the last ties in code-point order.
     """
-    parsed = parse_records(records).where(is_well_formed() & (is_article() | is_deletion()))
+    kept = (is_article() | is_deletion()) if with_deletions else is_article()
+    parsed = parse_records(records).where(is_well_formed() & kept)
     rec = F.col("rec")
     return parsed.select(
         *article_columns(),
@@ -234,9 +237,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return current_articles(_winners(versions))
 
 
-def latest_articles(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """One row per article id: its latest well-formed version, deletions applied."""
-    return latest_versions(versioned_records(records, extra))
+def latest_articles(
+    records: DataFrame, extra: list[Column] | None = None, apply_deletions: bool = False
+) -> DataFrame:
+    """One row per article id: its latest well-formed article version.
+
+    By default deletion records are ignored, so every article keeps its
+    newest delivered version (the corpus as harvested).  With
+    ``apply_deletions`` an id whose latest record is a deletion has no row
+    (the current table, as ``article_upsert`` keeps it).
+    """
+    return latest_versions(versioned_records(records, extra, with_deletions=apply_deletions))
 
 
 def merge_batch(state: DataFrame | None, batch_records: DataFrame) -> DataFrame:

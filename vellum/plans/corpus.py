@@ -48,7 +48,7 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per article id: its latest version, deletions applied."""
+    """One row per article id: its latest article version (deletion records ignored)."""
     return latest_articles(records(spark, tables_dir))
 
 
@@ -204,7 +204,7 @@ def reharvest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def article_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current article table: one row per id, newest version, deletions applied."""
-    return latest(spark, tables_dir).select(
+    return latest_articles(records(spark, tables_dir), apply_deletions=True).select(
         "id", "datestamp", "harvest_day", "source_file", "title", "abstract", "body",
         "categories", "authors", "pages_count", "figures_count",
     )

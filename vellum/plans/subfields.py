@@ -33,7 +33,7 @@ def structure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         element_count(xml, "table-wrap").alias("tables"),
         element_count(xml, "ref").alias("references"),
     ]
-    cur = latest_articles(records(spark, tables_dir), extra).where(F.col("label").isNotNull())
+    cur = latest_articles(records(spark, tables_dir), extra, apply_deletions=True).where(F.col("label").isNotNull())
     return cur.select(
         "id", "label",
         F.coalesce(F.size("authors"), F.lit(0)).cast("double").alias("n_authors"),
