@@ -23,9 +23,8 @@ def histograms(df: DataFrame, measures: dict[str, Column], bins: int = 10) -> Da
     the value counts.
     """
     spark = df.sparkSession
-    from vellum.session import checkpoint_dir
+    from vellum.session import cut_lineage
 
-    checkpoint_dir(spark)
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("double").alias("x")) for k, v in measures.items()])
@@ -33,7 +32,7 @@ def histograms(df: DataFrame, measures: dict[str, Column], bins: int = 10) -> Da
     ).select("m.*").where(F.col("x").isNotNull())
     # One pass over the input: counts per distinct value, a table bounded by
     # the number of distinct values, not by the number of rows.
-    values = long.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    values = cut_lineage(long.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("c")))
     ranges = {r["measure"]: (r["lo"], r["hi"]) for r in values.groupBy("measure").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
     if not ranges:

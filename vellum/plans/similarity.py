@@ -16,15 +16,14 @@ from vellum.operators import features as feat
 from vellum.operators import similarity as sim
 from vellum.plans.corpus import latest
 from vellum.sinks.tables import save_table
-from vellum.session import checkpoint_dir, work_dir
+from vellum.session import cut_lineage, work_dir
 
 
 def _body_features(spark: SparkSession, tables_dir: str, num_features: int):
     """Fitted body weighting and the weighted articles, checkpointed once for reuse."""
-    checkpoint_dir(spark)
-    articles = latest(spark, tables_dir).select("id", "title", "body").checkpoint()
+    articles = cut_lineage(latest(spark, tables_dir).select("id", "title", "body"))
     model, featured = feat.fit_body_features(articles, num_features)
-    return model, featured.checkpoint()
+    return model, cut_lineage(featured)
 
 
 def signed_articles(featured: DataFrame, num_tables: int = 2, seed: int = sim.SEED):
@@ -36,7 +35,7 @@ def signed_articles(featured: DataFrame, num_tables: int = 2, seed: int = sim.SE
     """
     mh_model = sim.minhash(num_tables, seed).fit(SQLTransformer(statement=feat.NON_ZERO_FEATURES).transform(featured))
     sets = feat.article_sets(featured)
-    signed = sets.withColumn("sig", sim.signature(F.col("set"), num_tables, seed))
+    signed = cut_lineage(sets.withColumn("sig", sim.signature(F.col("set"), num_tables, seed)))
     return mh_model, signed
 
 
@@ -133,11 +132,10 @@ def new_article_neighbors(
     recs = records(spark, tables_dir).withColumn("_day", harvest_day(F.col("source_file")))
     if day is None:
         day = recs.agg(F.max("_day")).first()[0]
-    checkpoint_dir(spark)
-    known = latest_articles(recs.where(F.col("_day") < F.lit(day)).drop("_day")).select("id", "body").checkpoint()
+    known = cut_lineage(latest_articles(recs.where(F.col("_day") < F.lit(day)).drop("_day")).select("id", "body"))
     new = latest_articles(recs.where(F.col("_day") == F.lit(day)).drop("_day")).select("id", "body")
     model, known_featured = feat.fit_body_features(known, num_features)
-    mh_model, known_signed = signed_articles(known_featured.checkpoint())
+    mh_model, known_signed = signed_articles(cut_lineage(known_featured))
     new_sets = feat.article_sets(model.transform(new))
     new_signed = new_sets.withColumn("sig", sim.signature(F.col("set")))
     return sim.nearest_known(new_signed, known_signed, k)
@@ -189,6 +187,6 @@ def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     article_similarity_run(spark, tables_dir, output=output)
     model = PipelineModel.load(f"{output}/run/min_hash_model")
     articles = latest(spark, tables_dir).select("id", "title", "abstract", "body", "categories")
-    weighted = PipelineModel(stages=model.stages[:-1]).transform(articles).checkpoint()
+    weighted = cut_lineage(PipelineModel(stages=model.stages[:-1]).transform(articles))
     hashed = model.stages[-1].transform(weighted)
     return sim.signature_rows(sim.signatures(hashed))

@@ -14,7 +14,7 @@ from vellum.operators.articles import field_subject, latest_articles
 from vellum.operators.profile import markup
 from vellum.functions.xmltext import PREFIX, element_count
 from vellum.plans.corpus import records
-from vellum.session import checkpoint_dir
+from vellum.session import cut_lineage
 
 FEATURES = [
     "n_authors", "n_pages", "n_figures", "n_paragraphs", "n_sections",
@@ -48,8 +48,7 @@ def structure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subfield_classifier(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Multinomial logistic regression; ids divisible by 5 are held out and predicted."""
-    checkpoint_dir(spark)
-    data = structure_table(spark, tables_dir).checkpoint()
+    data = cut_lineage(structure_table(spark, tables_dir))
     train = data.where(F.pmod("id", F.lit(5)) != 0)
     held_out = data.where(F.pmod("id", F.lit(5)) == 0)
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep").fit(train)

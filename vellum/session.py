@@ -32,3 +32,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run's output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/vellum-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and continues from the written copy.
+
+    The input is persisted while it is checkpointed, so it is computed once
+    rather than once for the eager count and again for writing the files.
+    The copy survives the loss of executors, unlike a local checkpoint.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint(eager=True)
+    held.unpersist()
+    return written
