@@ -120,3 +120,52 @@ def test_reharvest_and_duplicates(spark, table):
             by_body[b].append(i)
     want_dups = sorted(sorted(v) for v in by_body.values() if len(v) > 1)
     assert sorted(r.ids for r in dups) == want_dups
+
+
+def test_latest_and_upsert_match_brute_force(spark, table):
+    import datetime
+
+    best, best_any = {}, {}
+    for row in table:
+        root = xml_oracle.parse(row["xml"])
+        if root is None:
+            continue
+        header = xml_oracle.kid(root, "header")
+        ident = xml_oracle.kid(header, "identifier")
+        rid = xml_oracle.record_id(xml_oracle.text(ident)) if ident is not None else None
+        if rid is None:
+            continue
+        art = xml_oracle.article(row["xml"], row["source_file"])
+        deleted = header.get("status") == "deleted"
+        if art is None and not deleted:
+            continue
+        stamp = xml_oracle.kid(header, "datestamp")
+        try:
+            ds = datetime.date.fromisoformat(xml_oracle.text(stamp).strip()) if stamp is not None else None
+        except ValueError:
+            ds = None
+        key = (ds is not None, ds or datetime.date.min, art["harvest_day"] if art else re.search(r"(\d{4}-\d{2}-\d{2})_", row["source_file"]).group(1), row["xml"])
+        value = None if deleted else art["title"]
+        if rid not in best_any or key > best_any[rid][0]:
+            best_any[rid] = (key, value, deleted)
+        if not deleted and (rid not in best or key > best[rid][0]):
+            best[rid] = (key, value)
+    harvested = {r.id: r.title for r in corpus.latest(spark, data_dir(SCALE)).collect()}
+    assert harvested == {k: v for k, (_, v) in best.items()}
+    current = {r.id: r.title for r in corpus.article_upsert(spark, data_dir(SCALE)).collect()}
+    assert current == {k: v for k, (_, v, d) in best_any.items() if not d}
+
+
+def test_exact_pairs_on_real_sets(spark):
+    import itertools
+
+    from vellum.operators import features as feat
+    from vellum.operators import similarity as sim
+    from vellum.plans import similarity
+
+    _, featured = similarity._body_features(spark, data_dir("sf0.001"), 1 << 18)
+    sets = feat.article_sets(featured)
+    rows = {r.id: set(r.set) for r in sets.collect()}
+    got = {(r.id1, r.id2) for r in sim.exact_join(sets, 0.5).collect()}
+    want = {(i, j) for (i, a), (j, b) in itertools.permutations(rows.items(), 2) if 1 - len(a & b) / len(a | b) < 0.5}
+    assert got == want
