@@ -346,3 +346,37 @@ SELECT count(DISTINCT day) AS days,
        max(CAST(day AS DATE)) AS last_day
 FROM f
 """
+
+
+def running_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per harvest day with the cumulative count in day order, over the whole harvest.
+
+    The per-day totals are a grouped aggregation (one row per day); only that
+    small table is ordered for the running sum.
+    """
+    daily = records(spark, tables_dir).groupBy(
+        F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})_\d{4}-\d{2}-\d{2}/", 1).alias("day")
+    ).agg(F.count(F.lit(1)).alias("records"))
+    running = F.sum("records").over(Window.orderBy("harvest_day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(F.try_to_date(F.nullif("day", F.lit("")), "yyyy-MM-dd").alias("harvest_day"), "records").select(
+        "harvest_day", "records", running.alias("running_records")
+    )
+
+
+def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens left in each article body after lower-casing, ASCII splitting and stop-word removal."""
+    filtered = drop_stop_words(ascii_tokens(F.col("body")))
+    return articles(spark, tables_dir).select("id", F.size(filtered).cast("int").alias("tokens"))
+
+
+# Reference SQL (DuckDB dialect) over harvest_records: records per day and the running total.
+RUNNING_RECORD_COUNTS_SQL = r"""
+WITH d AS (
+  SELECT CAST(nullif(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})_\d{4}-\d{2}-\d{2}/', 1), '') AS DATE) AS harvest_day,
+         count(*) AS records
+  FROM harvest_records GROUP BY 1
+)
+SELECT harvest_day, records,
+       sum(records) OVER (ORDER BY harvest_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_records
+FROM d
+"""
