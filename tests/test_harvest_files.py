@@ -52,7 +52,7 @@ def test_ingest_quarantine_and_scans(spark):
     out = tempfile.mkdtemp(prefix="run-ingest-")
     articles = harvest.harvest_ingest(spark, root, out)
     assert sorted(r.id for r in articles.collect()) == [1, 2, 3, 3]
-    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    quarantined = harvest.read_quarantine(spark, out).collect()
     assert sorted(r.xml for r in quarantined) == sorted([TRUNCATED, ENTITY])
     scan = harvest.xml_scan(spark, root).collect()
     assert len(scan) == 7 and sum(r.corrupt_record is not None for r in scan) == 2
@@ -73,10 +73,10 @@ def test_stream_ingest_survives_restart(spark):
     counts_ck = tempfile.mkdtemp(prefix="run-stream-counts-ck-")
     for wave in (staged[:1], staged[1:], []):
         _tree(dict(wave), root)
-        for q in harvest_stream.start_ingest(spark, root, out, ck):
-            q.awaitTermination()
+        harvest_stream.start_ingest(spark, root, out, ck).awaitTermination()
         harvest_stream.start_daily_counts(spark, root, counts_out, counts_ck).awaitTermination()
-    streamed = sorted(r.id for r in spark.read.parquet(f"{out}/articles").collect())
+    streamed = sorted(r.id for r in harvest.read_articles(spark, out).collect())
+    assert sorted(r.xml for r in harvest.read_quarantine(spark, out).collect()) == sorted([TRUNCATED, ENTITY])
     assert streamed == [1, 2, 3, 3]
     counts = {r.harvest_day.day: r.records for r in spark.read.parquet(counts_out).collect()}
     assert counts == {1: 5, 3: 2}

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum.operators.articles import article_columns
-from vellum.sources.harvest import RECORD_FILE_GLOB, harvest_day, is_article, is_well_formed, parse_records, split_records
+from vellum.sources.harvest import RECORD_FILE_GLOB, harvest_day, parse_records, split_records
 
 
 def stream_records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,27 +32,22 @@ def stream_records(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 def start_ingest(
     spark: SparkSession, root: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> list[StreamingQuery]:
-    """Appends parsed articles and quarantined records to Parquet tables as files arrive.
+) -> StreamingQuery:
+    """Appends parsed articles and quarantined records to ``output`` as files arrive.
 
-    Both outputs are Parquet file sinks, which commit each micro-batch exactly
-    once through their own metadata logs; the article table is partitioned by
-    harvest day.  Runs until the files present have been processed.
+    A single Parquet file sink, partitioned by kind and harvest day, holds
+    both parts (read them with ``vellum.plans.harvest.read_articles`` and
+    ``read_quarantine``); the sink commits each micro-batch exactly once
+    through its metadata log.  Runs until the files present have been processed.
     """
-    parsed = parse_records(stream_records(spark, root, max_files_per_trigger))
-    articles = parsed.where(is_article()).select(*article_columns())
-    quarantine = parsed.where(~is_well_formed()).select("source_file", "harvest_day", "xml")
-    q1 = (
-        articles.writeStream.format("parquet").partitionBy("harvest_day")
-        .option("path", f"{output}/articles").option("checkpointLocation", f"{checkpoint}/articles")
-        .trigger(availableNow=True).start()
-    )
-    q2 = (
-        quarantine.writeStream.format("parquet").partitionBy("harvest_day")
-        .option("path", f"{output}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
+    from vellum.plans.harvest import ingest_rows
+
+    rows = ingest_rows(parse_records(stream_records(spark, root, max_files_per_trigger)))
+    return (
+        rows.writeStream.format("parquet").partitionBy("kind", "harvest_day")
+        .option("path", output).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
-    return [q1, q2]
 
 
 def start_daily_counts(
