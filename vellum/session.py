@@ -16,12 +16,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this is a shared file system every executor can reach.  Only
-    when the session has none (a local run) is a private one created.
+    On a cluster this is a shared file system every executor can reach, and
+    it must be configured.  Only a local session without one gets a private
+    folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         current = tempfile.mkdtemp(prefix="vellum-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
