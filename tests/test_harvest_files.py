@@ -49,7 +49,7 @@ def test_tree_reader_keeps_every_record(spark):
 
 def test_ingest_quarantine_and_scans(spark):
     root = _tree(FILES)
-    out = tempfile.mkdtemp(prefix="run-ingest-")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-ingest-"), "out")
     articles = harvest.harvest_ingest(spark, root, out)
     assert sorted(r.id for r in articles.collect()) == [1, 2, 3, 3]
     quarantined = harvest.read_quarantine(spark, out).collect()
@@ -78,7 +78,7 @@ def test_stream_ingest_survives_restart(spark):
     streamed = sorted(r.id for r in harvest.read_articles(spark, out).collect())
     assert sorted(r.xml for r in harvest.read_quarantine(spark, out).collect()) == sorted([TRUNCATED, ENTITY])
     assert streamed == [1, 2, 3, 3]
-    counts = {r.harvest_day.day: r.records for r in spark.read.parquet(counts_out).collect()}
+    counts = {r.harvest_day.day: r.records for r in harvest_stream.read_daily_counts(spark, counts_out).collect()}
     assert counts == {1: 5, 3: 2}
 
 

@@ -6,6 +6,8 @@ deletions applied) and the body weighting of ``vellum.operators.features``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
@@ -142,7 +144,7 @@ def new_article_neighbors(
 
 
 def article_similarity_run(
-    spark: SparkSession, tables_dir: str, output: str | None = None, run: str = "run",
+    spark: SparkSession, tables_dir: str, output: str | None = None, run: str | None = None,
     num_features: int = 20, num_tables: int = 2, threshold: float = 0.5,
 ) -> DataFrame:
     """The whole matching job, persisting its outputs under ``<output>/<run>``.
@@ -154,26 +156,27 @@ def article_similarity_run(
     The features are computed once and read back from Parquet by the later steps.
     """
     output = output or work_dir(spark, "similarity")
+    run = run or f"run_{uuid.uuid4().hex[:8]}"
     base = f"{output.rstrip('/')}/{run}"
     articles = latest(spark, tables_dir).select("id", "title", "abstract", "body", "categories")
     weighting, featured = feat.fit_body_features(articles, num_features)
-    save_table(featured.drop("body_text"), f"{base}/articles", f"articles_{run}", mode="overwrite")
+    save_table(featured.drop("body_text"), f"{base}/articles", f"articles_{run}")
     stored = spark.read.parquet(f"{base}/articles")
     mh_model, signed = signed_articles(stored, num_tables)
     full_model = PipelineModel(stages=[*weighting.stages, SQLTransformer(statement=feat.NON_ZERO_FEATURES), mh_model])
-    full_model.write().overwrite().save(f"{base}/min_hash_model")
+    full_model.write().save(f"{base}/min_hash_model")
     bucket_rows = sim.buckets(signed, stored.select("id", "title"))
-    save_table(bucket_rows, f"{base}/articles_partitioned_by_hashes", f"articles_partitioned_by_hashes_{run}", mode="overwrite")
+    save_table(bucket_rows, f"{base}/articles_partitioned_by_hashes", f"articles_partitioned_by_hashes_{run}")
     pairs = sim.lsh_join(signed, threshold).orderBy("jaccard_distance", "id1", "id2")
-    save_table(pairs, f"{base}/articles_jaccard_distances", f"articles_jaccard_distances_{run}", mode="overwrite")
+    save_table(pairs, f"{base}/articles_jaccard_distances", f"articles_jaccard_distances_{run}")
     return spark.read.parquet(f"{base}/articles_jaccard_distances")
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reloads the pair table of a finished similarity run (default parameters)."""
-    output = work_dir(spark, "similarity")
-    article_similarity_run(spark, tables_dir, output=output)
-    return spark.read.parquet(f"{output}/run/articles_jaccard_distances").select("id1", "id2", "jaccard_distance")
+    output, run = work_dir(spark, "similarity"), f"run_{uuid.uuid4().hex[:8]}"
+    article_similarity_run(spark, tables_dir, output=output, run=run)
+    return spark.read.parquet(f"{output}/{run}/articles_jaccard_distances").select("id1", "id2", "jaccard_distance")
 
 
 def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +186,9 @@ def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     result is checkpointed before its last stage, the MinHash model, so that
     stage only ever sees vectors with a non-zero entry.
     """
-    output = work_dir(spark, "similarity")
-    article_similarity_run(spark, tables_dir, output=output)
-    model = PipelineModel.load(f"{output}/run/min_hash_model")
+    output, run = work_dir(spark, "similarity"), f"run_{uuid.uuid4().hex[:8]}"
+    article_similarity_run(spark, tables_dir, output=output, run=run)
+    model = PipelineModel.load(f"{output}/{run}/min_hash_model")
     articles = latest(spark, tables_dir).select("id", "title", "abstract", "body", "categories")
     weighted = cut_lineage(PipelineModel(stages=model.stages[:-1]).transform(articles))
     hashed = model.stages[-1].transform(weighted)

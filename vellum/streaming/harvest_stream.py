@@ -56,8 +56,10 @@ def start_daily_counts(
     """Keeps running record counts per harvest day as files arrive.
 
     The counts are streaming state, one entry per day, restored from the
-    checkpoint after a restart.  After each micro-batch the full table of
-    counts (one row per day, so small) replaces the snapshot at ``output``.
+    checkpoint after a restart.  Each micro-batch appends the days whose
+    count changed, with the batch id, under ``<output>/batch_id=<id>``; a
+    replayed batch rewrites only its own folder.  ``read_daily_counts`` gives
+    the latest count of every day.
     """
     counts = (
         stream_records(spark, root, max_files_per_trigger)
@@ -67,9 +69,22 @@ def start_daily_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
     return (
-        counts.writeStream.outputMode("complete").foreachBatch(publish)
+        counts.writeStream.outputMode("update").foreachBatch(publish)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
+
+
+def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The latest count of every harvest day published by ``start_daily_counts``."""
+    from pyspark.sql import Window
+
+    updates = spark.read.parquet(output)
+    latest = Window.partitionBy("harvest_day").orderBy(F.col("batch_id").desc())
+    return (
+        updates.withColumn("r", F.row_number().over(latest))
+        .where(F.col("r") == 1)
+        .select("harvest_day", "records")
+    )
