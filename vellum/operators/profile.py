@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vellum.functions.histogram import histograms
 from vellum.functions.text import word_count, words
 from vellum.functions.xmltext import PREFIX, element_count
-from vellum.sources.harvest import is_article, is_deletion, is_well_formed, parse_records, record_id
+from vellum.sources.harvest import is_article, is_deletion, is_well_formed, record_id
 
 # Comments and CDATA sections hold text that looks like markup.
 NON_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def _as_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
