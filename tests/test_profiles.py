@@ -114,3 +114,19 @@ def test_top_pairs_within_clusters_brute_force(spark):
             for rank, (_, i, j) in enumerate(sorted(scored)[:5], 1):
                 want.append((p, rank, i, j))
         assert got == want
+
+
+def test_stats_by_institution(spark):
+    latest = corpus.latest(spark, data_dir(SCALE)).collect()
+    arts, links, countries = defaultdict(set), Counter(), defaultdict(set)
+    for a in latest:
+        for entry in a.affiliations or []:
+            for e in entry:
+                if e.institution is None:
+                    continue
+                arts[e.institution].add(a.id)
+                links[e.institution] += 1
+                if e.country is not None:
+                    countries[e.institution].add(e.country)
+    got = {r.institution: (r.articles, r.author_links, r.countries) for r in corpus.stats_by_institution(spark, data_dir(SCALE)).collect()}
+    assert got == {i: (len(arts[i]), links[i], len(countries[i])) for i in arts}

@@ -308,3 +308,20 @@ def approx_length_quantiles(articles: DataFrame, accuracy: int = 10000) -> DataF
     return agg.where(F.col("rows") > 0).select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.value").cast("long").alias("value"))
+
+
+def stats_by_institution(latest: DataFrame) -> DataFrame:
+    """Per affiliation institution: articles, author links and distinct countries.
+
+    An author-affiliation link is one (author, affiliation) entry.  The counts
+    are grouped aggregations combined map-side, so an institution that holds a
+    large share of all affiliations is reduced inside each task.
+    """
+    links = latest.select("id", F.explode(F.flatten(F.col("affiliations"))).alias("a")).select(
+        "id", F.col("a.institution").alias("institution"), F.col("a.country").alias("country")
+    ).where(F.col("institution").isNotNull())
+    return links.groupBy("institution").agg(
+        F.count_distinct("id").alias("articles"),
+        F.count(F.lit(1)).alias("author_links"),
+        F.count_distinct("country").alias("countries"),
+    )

@@ -380,3 +380,7 @@ SELECT harvest_day, records,
        sum(records) OVER (ORDER BY harvest_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_records
 FROM d
 """
+
+
+def stats_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.stats_by_institution(latest(spark, tables_dir))
