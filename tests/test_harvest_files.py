@@ -111,3 +111,30 @@ def test_tag_vocabulary_and_schema_profile_match_brute_force(spark):
             repeat[k] = max(repeat[k], v)
     assert tags == dict(want_tags)
     assert paths == {k: (v, repeat[k]) for k, v in want_paths.items()}
+
+
+def test_element_scans_match_brute_force(spark):
+    from collections import defaultdict
+
+    records = pq.read_table(data_dir("sf0.001") + "/harvest_records.parquet").to_pylist()
+    files = defaultdict(list)
+    for r in records:
+        files[r["source_file"]].append(r["xml"])
+    root = _tree(files)
+    for tag in harvest.SCANNABLE_ELEMENTS:
+        got = sorted(r.text for r in harvest.xml_scan_elements(spark, root, tag).collect())
+        want = []
+
+        def walk(el):
+            for c in el:
+                if c.tag.rsplit("}", 1)[-1] == tag:
+                    want.append("".join(c.itertext()))
+                else:
+                    walk(c)
+
+        for r in records:
+            try:
+                walk(ET.fromstring(r["xml"]))
+            except ET.ParseError:
+                pass
+        assert got == sorted(want), tag
