@@ -25,6 +25,7 @@ from vellum.session import table
 from vellum.sources.harvest import (
     DAY_DIR_REGEX,
     RECORD_FILE_REGEX,
+    harvest_day,
     has_header_identifier,
     is_article,
     is_well_formed,
@@ -354,13 +355,11 @@ def running_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     The per-day totals are a grouped aggregation (one row per day); only that
     small table is ordered for the running sum.
     """
-    daily = records(spark, tables_dir).groupBy(
-        F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})_\d{4}-\d{2}-\d{2}/", 1).alias("day")
-    ).agg(F.count(F.lit(1)).alias("records"))
-    running = F.sum("records").over(Window.orderBy("harvest_day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select(F.try_to_date(F.nullif("day", F.lit("")), "yyyy-MM-dd").alias("harvest_day"), "records").select(
-        "harvest_day", "records", running.alias("running_records")
+    daily = records(spark, tables_dir).groupBy(harvest_day(F.col("source_file")).alias("harvest_day")).agg(
+        F.count(F.lit(1)).alias("records")
     )
+    running = F.sum("records").over(Window.orderBy("harvest_day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select("harvest_day", "records", running.alias("running_records"))
 
 
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,7 +371,7 @@ def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over harvest_records: records per day and the running total.
 RUNNING_RECORD_COUNTS_SQL = r"""
 WITH d AS (
-  SELECT CAST(nullif(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})_\d{4}-\d{2}-\d{2}/', 1), '') AS DATE) AS harvest_day,
+  SELECT CAST(nullif(regexp_extract(regexp_extract(source_file, '^(.*)/', 1), '(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS harvest_day,
          count(*) AS records
   FROM harvest_records GROUP BY 1
 )

@@ -59,7 +59,7 @@ def read_records_table(spark: SparkSession, path: str) -> DataFrame:
 def harvest_day(source_file: Column) -> Column:
     """First date in the directory part of a harvest file path."""
     directory = F.regexp_extract(source_file, r"^(.*)/", 1)
-    day = F.regexp_extract(directory, DAY_DIR_REGEX, 1)
+    day = F.regexp_extract(directory, r"(\d{4}-\d{2}-\d{2})", 1)
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
 
 
