@@ -130,3 +130,27 @@ def test_stats_by_institution(spark):
                     countries[e.institution].add(e.country)
     got = {r.institution: (r.articles, r.author_links, r.countries) for r in corpus.stats_by_institution(spark, data_dir(SCALE)).collect()}
     assert got == {i: (len(arts[i]), links[i], len(countries[i])) for i in arts}
+
+
+def test_harvest_latency(spark, table):
+    import datetime
+
+    lags = defaultdict(list)
+    for r in table:
+        root = xml_oracle.parse(r["xml"])
+        stamp = xml_oracle.kid(xml_oracle.kid(root, "header"), "datestamp") if root is not None else None
+        if stamp is None:
+            continue
+        try:
+            ds = datetime.date.fromisoformat(xml_oracle.text(stamp).strip())
+        except ValueError:
+            continue
+        day = datetime.date.fromisoformat(re.search(r"(\d{4}-\d{2}-\d{2})", r["source_file"]).group(1))
+        lags[day].append((day - ds).days)
+    got = {r.harvest_day: r for r in corpus.harvest_latency(spark, data_dir(SCALE)).collect()}
+    assert set(got) == set(lags)
+    for day, v in lags.items():
+        g = got[day]
+        assert (g.records, g.max_lag_days, g.late_records) == (len(v), max(v), sum(1 for x in v if x > 30))
+        assert g.mean_lag_days == pytest.approx(statistics.fmean(v))
+        assert g.median_lag_days in v

@@ -325,3 +325,23 @@ def stats_by_institution(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("author_links"),
         F.count_distinct("country").alias("countries"),
     )
+
+
+def harvest_latency(parsed: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per harvest day: records with a datestamp, and how long after their datestamp they were harvested.
+
+    Lag is the harvest day minus the header datestamp, in days.  The median
+    comes from a quantile sketch; the other figures are exact aggregates.
+    """
+    from vellum.sources.harvest import datestamp
+
+    rows = parsed.where(is_well_formed()).select(
+        "harvest_day", F.datediff("harvest_day", datestamp(F.col("rec"))).alias("lag")
+    ).where(F.col("lag").isNotNull())
+    return rows.groupBy("harvest_day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("lag").alias("mean_lag_days"),
+        F.percentile_approx("lag", 0.5, 10000).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.count(F.when(F.col("lag") > late_days, 1)).alias("late_records"),
+    )

@@ -383,3 +383,7 @@ FROM d
 
 def stats_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.stats_by_institution(latest(spark, tables_dir))
+
+
+def harvest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.harvest_latency(parsed(spark, tables_dir))
