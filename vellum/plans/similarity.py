@@ -82,7 +82,7 @@ def exact_jaccard_pairs(
     spark: SparkSession, tables_dir: str, num_features: int = feat.SIMILARITY_FEATURES, threshold: float = 0.5
 ) -> DataFrame:
     _, featured = _body_features(spark, tables_dir, num_features)
-    return sim.exact_join(feat.article_sets(featured), threshold)
+    return sim.exact_join(cut_lineage(feat.article_sets(featured)), threshold)
 
 
 def lsh_pair_recall(
@@ -91,7 +91,7 @@ def lsh_pair_recall(
     """How many truly similar pairs (exact Jaccard) the MinHash join finds, and its precision."""
     _, featured = _body_features(spark, tables_dir, num_features)
     _, signed = signed_articles(featured)
-    true = sim.exact_join(feat.article_sets(featured), threshold).where(F.col("id1") < F.col("id2")).select("id1", "id2")
+    true = sim.exact_join(cut_lineage(feat.article_sets(featured)), threshold).where(F.col("id1") < F.col("id2")).select("id1", "id2")
     found = sim.lsh_join(signed, threshold).where(F.col("id1") < F.col("id2")).select("id1", "id2")
     flagged = true.withColumn("in_true", F.lit(True)).join(
         found.withColumn("in_found", F.lit(True)), ["id1", "id2"], "full_outer"
