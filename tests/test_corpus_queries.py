@@ -169,3 +169,19 @@ def test_exact_pairs_on_real_sets(spark):
     got = {(r.id1, r.id2) for r in sim.exact_join(sets, 0.5).collect()}
     want = {(i, j) for (i, a), (j, b) in itertools.permutations(rows.items(), 2) if 1 - len(a & b) / len(a | b) < 0.5}
     assert got == want
+
+
+def test_vocabulary_term_counts(spark):
+    from vellum.functions.text import english_stop_words
+    from vellum.plans import similarity
+
+    stop = set(english_stop_words())
+    latest = corpus.latest(spark, data_dir(SCALE)).collect()
+    per_article = {}
+    for a in latest:
+        tokens = [t for t in re.split(r"[^a-z0-9_]", (a.body or "").lower()) if t and t not in stop]
+        per_article[a.id] = Counter(tokens)
+    df = Counter(t for c in per_article.values() for t in c)
+    want = {(i, t): (n, df[t]) for i, c in per_article.items() for t, n in c.items()}
+    got = {(r.id, r.term): (r["count"], r.df) for r in similarity.vocabulary_term_counts(spark, data_dir(SCALE)).collect()}
+    assert got == want

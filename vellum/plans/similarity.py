@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vellum.functions.text import ascii_tokens, remove_stop_words
 from vellum.operators import features as feat
 from vellum.operators import similarity as sim
+from vellum.operators.skew import salt_join_sides
 from vellum.plans.corpus import latest
 from vellum.sinks.tables import save_table
 from vellum.session import cut_lineage, work_dir
@@ -115,7 +116,10 @@ def vocabulary_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("count")
     )
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return counts.join(df, "term").select("id", "term", "count", "df")
+    # A common term is held by a large share of articles: its rows are salted
+    # and its single document-frequency row repeated, instead of one task taking them all.
+    spread, repeat = salt_join_sides(counts, df, ["term"], "id")
+    return spread.join(repeat, ["term", "salt"]).select("id", "term", "count", "df")
 
 
 def new_article_neighbors(
