@@ -125,7 +125,7 @@ def xml_parse_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of every record string; malformed strings set aside in corrupt_record."""
     p = parsed(spark, tables_dir)
     groups = F.col("rec.metadata.article.front.article-meta.article-categories.subj-group")
-    subjects = F.aggregate(groups, F.lit(0), lambda acc, g: acc + F.coalesce(F.size(g["subject"]), F.lit(0)))
+    subjects = F.aggregate(groups, F.lit(0), lambda acc, g: acc + F.when(g["subject"].isNotNull(), F.size(g["subject"])).otherwise(0))
     ok = is_well_formed()
     return p.select(
         "source_file",

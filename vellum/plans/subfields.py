@@ -36,7 +36,7 @@ def structure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = latest_articles(records(spark, tables_dir), extra, apply_deletions=True).where(F.col("label").isNotNull())
     return cur.select(
         "id", "label",
-        F.coalesce(F.size("authors"), F.lit(0)).cast("double").alias("n_authors"),
+        F.when(F.col("authors").isNotNull(), F.size("authors")).otherwise(0).cast("double").alias("n_authors"),
         F.coalesce(F.col("pages_count"), F.lit(-1)).cast("double").alias("n_pages"),
         F.coalesce(F.col("figures_count"), F.lit(0)).cast("double").alias("n_figures"),
         F.size("paragraphs").cast("double").alias("n_paragraphs"),
