@@ -50,4 +50,5 @@ def element_count(xml: Column, name: str) -> Column:
 
 
 def has_element(xml: Column, name: str) -> Column:
+    """The XML holds a start or empty-element tag of this local name."""
     return F.regexp_like(xml, F.lit("<" + PREFIX + name + r"[\s/>]"))

@@ -76,10 +76,12 @@ def assemble_text(container: Column) -> Column:
 
 
 def title(rec: Column) -> Column:
+    """Text of article-meta/title-group/article-title."""
     return clean(_meta(rec)["title-group"]["article-title"])
 
 
 def body(rec: Column) -> Column:
+    """Assembled text of the article's body element."""
     return assemble_text(_article(rec)["body"])
 
 

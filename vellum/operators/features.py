@@ -101,11 +101,13 @@ def document_frequencies(featured: DataFrame, model: PipelineModel) -> DataFrame
 
 
 def fit_body_features(articles: DataFrame, num_features: int = 20) -> tuple[PipelineModel, DataFrame]:
+    """Fits the body weighting on ``articles``; returns the model and the weighted articles."""
     model = body_weighting(num_features).fit(articles)
     return model, model.transform(articles)
 
 
 def fit_fulltext_features(articles: DataFrame, num_features: int = CLUSTERING_FEATURES) -> tuple[PipelineModel, DataFrame]:
+    """Fits the full-text weighting on ``articles``; returns the model and the weighted articles."""
     model = fulltext_weighting(num_features).fit(articles)
     return model, model.transform(articles)
 

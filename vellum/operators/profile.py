@@ -22,6 +22,7 @@ START_TAG = r"<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)((?:\s+[^\s=/>]+\s*=\s*(?
 
 
 def markup(xml: Column) -> Column:
+    """The record text without comments and CDATA sections, whose contents are not markup."""
     return F.regexp_replace(xml, NON_MARKUP, "")
 
 
@@ -43,6 +44,7 @@ def statistics_report(articles: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def single_histogram(articles: DataFrame, value: Column, bins: int = 10) -> DataFrame:
+    """Ten-bin histogram of one measure: (bin, lower, upper, n)."""
     return histograms(articles, {"x": value}, bins).drop("measure")
 
 

@@ -36,10 +36,12 @@ from vellum.sources.harvest import (
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The harvest records table, (source_file, xml), of a tables folder."""
     return read_records_table(spark, f"{tables_dir.rstrip('/')}/harvest_records.parquet")
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every harvest record with its parsed form (``rec``) and harvest day."""
     return parse_records(records(spark, tables_dir))
 
 
@@ -54,46 +56,57 @@ def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standalone body paragraphs of every article record, in document order, as clean text."""
     return articles(spark, tables_dir).select("id", "paragraphs")
 
 
 def article_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per article record, one list of paragraph texts per top-level body section that has any."""
     return articles(spark, tables_dir).select("id", "sections")
 
 
 def article_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body text of every article record: standalone paragraphs, one space, then section paragraphs."""
     return articles(spark, tables_dir).select("id", "body")
 
 
 def article_abstract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of the first abstract of every article record, paragraphs first, then its sections."""
     return articles(spark, tables_dir).select("id", "abstract")
 
 
 def article_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title of every article record as plain text, inline markup removed."""
     return articles(spark, tables_dir).select("id", "title")
 
 
 def article_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All subjects of every article record's subject groups, in document order, text kept exactly."""
     return articles(spark, tables_dir).select("id", "categories")
 
 
 def article_primary_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First category of every article record, the label shown beside its cluster."""
     return articles(spark, tables_dir).select("id", primary_category(F.col("categories")).alias("category"))
 
 
 def article_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page count of every article record as an integer, NULL when absent or not a number."""
     return articles(spark, tables_dir).select("id", "pages_count")
 
 
 def article_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors of every article record as 'given-names surname', skipping editors and unnamed contributors."""
     return articles(spark, tables_dir).select("id", "authors")
 
 
 def article_affiliations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each author of every article record, the (country, institution) of each affiliation it points to."""
     return articles(spark, tables_dir).select("id", "affiliations")
 
 
 def article_figure_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of figures at any depth in every article record, NULL when there are none."""
     return articles(spark, tables_dir).select("id", "figures_count")
 
 
@@ -114,10 +127,12 @@ def nested_project(spark: SparkSession, tables_dir: str, path: str = "article/bo
 
 
 def filter_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article records that have a body element, even an empty one."""
     return articles(spark, tables_dir).where(F.col("body").isNotNull()).select("id", "body")
 
 
 def articles_simple(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The simple article table: abstract, body, categories and title, all from the same record."""
     return articles(spark, tables_dir).select("id", "abstract", "body", "categories", "title")
 
 
@@ -149,29 +164,35 @@ def explode_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abstract, body and title of every article record joined by single spaces, missing parts skipped."""
     a = articles(spark, tables_dir)
     return a.select("id", join_full_text(F.col("abstract"), F.col("body"), F.col("title")).alias("text"))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every body lower-cased with each punctuation character replaced by a space."""
     return articles(spark, tables_dir).select("id", normalize(F.col("body")).alias("normalized"))
 
 
 def body_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of Unicode words in every body (NULL body counts 0)."""
     return articles(spark, tables_dir).select("id", word_count(F.col("body")).alias("words"))
 
 
 def tokenize_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased ASCII tokens of every body; other characters separate tokens."""
     return articles(spark, tables_dir).select("id", ascii_tokens(F.col("body")).alias("words"))
 
 
 def tokenize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased full text of every article record split at each white-space character."""
     a = articles(spark, tables_dir)
     text = join_full_text(F.col("abstract"), F.col("body"), F.col("title"))
     return a.select("id", whitespace_tokens(text).alias("words"))
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASCII body tokens without English stop words, order and repeats kept, with their number."""
     filtered = drop_stop_words(ascii_tokens(F.col("body")))
     return articles(spark, tables_dir).select("id", filtered.alias("filtered")).select(
         "id", "filtered", F.size("filtered").alias("tokens")
@@ -179,18 +200,22 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def structure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Formulas, citations, tables, subsections and references counted in every article record."""
     return profile.structure_counts(parsed(spark, tables_dir))
 
 
 def avg_paragraph_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraph count and mean words per paragraph of every article record."""
     return profile.paragraph_lengths(articles(spark, tables_dir))
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in the whole harvest, and how many are well-formed articles."""
     return profile.record_counts(parsed(spark, tables_dir))
 
 
 def daily_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per harvest day: records, deletions and malformed records."""
     return profile.daily_counts(parsed(spark, tables_dir))
 
 
@@ -200,6 +225,7 @@ def corrupt_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reharvest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered more than once: deliveries, distinct versions, deletions, first and last day."""
     return profile.reharvest_report(parsed(spark, tables_dir))
 
 
@@ -243,22 +269,27 @@ def articles_head(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
 
 
 def null_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of article records missing each main field."""
     return profile.null_ratios(articles(spark, tables_dir))
 
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, sample standard deviation, minimum and maximum of the numeric article measures."""
     return profile.describe(articles(spark, tables_dir))
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every Unicode word over all bodies, case kept."""
     return profile.word_frequencies(articles(spark, tables_dir))
 
 
 def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct local element names of the well-formed records, sorted, with how many records use each."""
     return profile.tag_vocabulary(parsed(spark, tables_dir))
 
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every element and attribute path below record, with records holding it and its largest repeat."""
     return profile.schema_profile(parsed(spark, tables_dir))
 
 
@@ -283,51 +314,63 @@ def _hist(spark: SparkSession, tables_dir: str, measure: str) -> DataFrame:
 
 
 def hist_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of authors per article record (no author list counts -1)."""
     return _hist(spark, tables_dir, "authors")
 
 
 def hist_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of page counts (missing or non-numeric counts -1)."""
     return _hist(spark, tables_dir, "pages")
 
 
 def hist_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of figure counts (no figure counts -1)."""
     return _hist(spark, tables_dir, "figures")
 
 
 def hist_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of standalone paragraphs per article record."""
     return _hist(spark, tables_dir, "paragraphs")
 
 
 def hist_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of top-level sections with paragraphs per article record."""
     return _hist(spark, tables_dir, "sections")
 
 
 def hist_body_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of Unicode words per body (NULL body counts 0)."""
     return _hist(spark, tables_dir, "body_words")
 
 
 def hist_body_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of body length in characters, over articles that have a body."""
     a = articles(spark, tables_dir).where(F.col("body").isNotNull())
     return profile.single_histogram(a, F.length("body"))
 
 
 def corpus_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histograms of authors, pages, figures, paragraphs, sections and body words, in one scan."""
     return profile.statistics_report(articles(spark, tables_dir))
 
 
 def stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per affiliation country of the harvested corpus: articles, mean authors and mean pages."""
     return profile.stats_by_country(latest(spark, tables_dir))
 
 
 def stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category (trimmed, lower-cased): articles and mean pages, figures, sections and body words."""
     return profile.stats_by_category(latest(spark, tables_dir))
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct author names per harvest month and for the whole corpus."""
     return profile.approx_distinct_authors(articles(spark, tables_dir))
 
 
 def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of body length in characters."""
     return profile.approx_length_quantiles(articles(spark, tables_dir))
 
 
@@ -382,8 +425,10 @@ FROM d
 
 
 def stats_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per affiliation institution: articles, author links and distinct countries."""
     return profile.stats_by_institution(latest(spark, tables_dir))
 
 
 def harvest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per harvest day: how many days after their datestamp its records arrived."""
     return profile.harvest_latency(parsed(spark, tables_dir))

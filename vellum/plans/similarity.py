@@ -43,45 +43,53 @@ def signed_articles(featured: DataFrame, num_tables: int = 2, seed: int = sim.SE
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
+    """Filtered body tokens of every article counted into hashed slots, one row per article and slot."""
     _, featured = _body_features(spark, tables_dir, num_features)
     return feat.slot_rows(featured, with_weight=False).select("id", "slot", "tf")
 
 
 def idf_weights(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
+    """Document frequency and inverse document frequency of every hashed body slot."""
     model, featured = _body_features(spark, tables_dir, num_features)
     return feat.document_frequencies(featured, model)
 
 
 def body_features(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
+    """Term counts, TF-IDF weights and token count of every article's body slots."""
     _, featured = _body_features(spark, tables_dir, num_features)
     return feat.slot_rows(featured).select("id", "slot", "tf", "weight", "tokens")
 
 
 def minhash_signatures(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
+    """MinHash value of every article's weighted slot set in each hash table."""
     _, featured = _body_features(spark, tables_dir, num_features)
     _, signed = signed_articles(featured)
     return sim.signature_rows(signed)
 
 
 def minhash_buckets(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
+    """Articles grouped by their whole MinHash signature, with their ids and titles."""
     _, featured = _body_features(spark, tables_dir, num_features)
     _, signed = signed_articles(featured)
     return sim.buckets(signed, featured.select("id", "title"))
 
 
 def similarity_join(spark: SparkSession, tables_dir: str, num_features: int = 20, threshold: float = 0.5) -> DataFrame:
+    """Ordered pairs of articles that share a MinHash value and have Jaccard distance below the threshold."""
     _, featured = _body_features(spark, tables_dir, num_features)
     _, signed = signed_articles(featured)
     return sim.lsh_join(signed, threshold)
 
 
 def similar_pairs_ranked(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Similar pairs ranked from most to least similar, with similarity in percent, optionally the top k."""
     return sim.ranked_pairs(similarity_join(spark, tables_dir), k)
 
 
 def exact_jaccard_pairs(
     spark: SparkSession, tables_dir: str, num_features: int = feat.SIMILARITY_FEATURES, threshold: float = 0.5
 ) -> DataFrame:
+    """Every ordered pair of articles whose slot sets have Jaccard distance below the threshold, found exactly."""
     _, featured = _body_features(spark, tables_dir, num_features)
     return sim.exact_join(cut_lineage(feat.article_sets(featured)), threshold)
 

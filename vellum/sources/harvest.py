@@ -95,18 +95,22 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def is_well_formed() -> Column:
+    """The record parsed as well-formed XML."""
     return F.col("rec._corrupt_record").isNull()
 
 
 def is_article() -> Column:
+    """A well-formed record holding record/metadata/article."""
     return is_well_formed() & F.col("rec.metadata.article").isNotNull()
 
 
 def is_deletion() -> Column:
+    """A well-formed record whose header status is 'deleted'."""
     return is_well_formed() & F.coalesce(F.col("rec.header._status") == F.lit("deleted"), F.lit(False))
 
 
 def has_header_identifier() -> Column:
+    """A well-formed record with a header identifier."""
     return is_well_formed() & F.col("rec.header.identifier").isNotNull()
 
 
