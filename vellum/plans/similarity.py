@@ -74,11 +74,14 @@ def minhash_buckets(spark: SparkSession, tables_dir: str, num_features: int = 20
     return sim.buckets(signed, featured.select("id", "title"))
 
 
-def similarity_join(spark: SparkSession, tables_dir: str, num_features: int = 20, threshold: float = 0.5) -> DataFrame:
+def similarity_join(
+    spark: SparkSession, tables_dir: str, num_features: int = 20, threshold: float = 0.5,
+    num_tables: int = 2, band_size: int = 1,
+) -> DataFrame:
     """Ordered pairs of articles that share a MinHash value and have Jaccard distance below the threshold."""
     _, featured = _body_features(spark, tables_dir, num_features)
-    _, signed = signed_articles(featured)
-    return sim.lsh_join(signed, threshold)
+    _, signed = signed_articles(featured, num_tables)
+    return sim.lsh_join(signed, threshold, band_size=band_size)
 
 
 def similar_pairs_ranked(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
