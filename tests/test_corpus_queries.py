@@ -185,3 +185,30 @@ def test_vocabulary_term_counts(spark):
     want = {(i, t): (n, df[t]) for i, c in per_article.items() for t, n in c.items()}
     got = {(r.id, r.term): (r["count"], r.df) for r in similarity.vocabulary_term_counts(spark, data_dir(SCALE)).collect()}
     assert got == want
+
+
+def test_category_similarity_summary(spark):
+    import itertools
+
+    from vellum.operators import features as feat
+    from vellum.plans import similarity
+
+    folder = data_dir("sf0.01")
+    _, featured = similarity._body_features(spark, folder, 1 << 18)
+    sets = {r.id: set(r.set) for r in feat.article_sets(featured).collect()}
+    cats = {r.id: (r.categories[0] if r.categories else None) for r in corpus.latest(spark, folder).collect()}
+    partners = defaultdict(set)
+    for (i, a), (j, b) in itertools.combinations(sets.items(), 2):
+        if 1 - len(a & b) / len(a | b) < 0.5:
+            partners[i].add(j)
+            partners[j].add(i)
+    want = defaultdict(lambda: [0, 0, 0])
+    for i, c in cats.items():
+        want[c][0] += 1
+        if partners[i]:
+            want[c][1] += 1
+            if any(cats[j] != c for j in partners[i]):
+                want[c][2] += 1
+    got = {r.category: [r.articles, r.with_similar, r.with_similar_elsewhere]
+           for r in similarity.category_similarity_summary(spark, folder).collect()}
+    assert got == dict(want)

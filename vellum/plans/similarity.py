@@ -208,3 +208,31 @@ def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     weighted = cut_lineage(PipelineModel(stages=model.stages[:-1]).transform(articles))
     hashed = model.stages[-1].transform(weighted)
     return sim.signature_rows(sim.signatures(hashed))
+
+
+def category_similarity_summary(
+    spark: SparkSession, tables_dir: str, num_features: int = feat.SIMILARITY_FEATURES, threshold: float = 0.5
+) -> DataFrame:
+    """Per primary category: articles, those with a similar article, and those with one in another category.
+
+    Similar means an exact body Jaccard distance below ``threshold``.  Every
+    step is a join on id or a grouped aggregation combined map-side.
+    """
+    from vellum.operators.articles import primary_category
+
+    _, featured = _body_features(spark, tables_dir, num_features)
+    pairs = sim.exact_join(cut_lineage(feat.article_sets(featured)), threshold)
+    cats = latest(spark, tables_dir).select("id", primary_category(F.col("categories")).alias("category"))
+    left = cats.select(F.col("id").alias("id1"), F.col("category").alias("c1"))
+    right = cats.select(F.col("id").alias("id2"), F.col("category").alias("c2"))
+    per_article = (
+        pairs.join(left, "id1").join(right, "id2")
+        .groupBy("id1")
+        .agg(F.max(~F.col("c1").eqNullSafe(F.col("c2"))).alias("elsewhere"))
+    )
+    flagged = cats.join(per_article.withColumnRenamed("id1", "id"), "id", "left")
+    return flagged.groupBy("category").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count("elsewhere").alias("with_similar"),
+        F.count(F.when(F.col("elsewhere"), 1)).alias("with_similar_elsewhere"),
+    )
