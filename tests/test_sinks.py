@@ -35,3 +35,20 @@ def test_similarity_run_layout(spark):
     rows = pairs.collect()
     assert all(r.jaccard_distance < 0.5 and r.id1 != r.id2 for r in rows)
     assert {(r.id1, r.id2) for r in rows} == {(r.id2, r.id1) for r in rows}
+
+
+def test_development_sample_laws(spark):
+    from collections import Counter
+
+    from vellum.plans import harvest
+
+    folder = data_dir("sf0.01")
+    sample = harvest.development_sample(spark, folder, n=5, seed=7).collect()
+    again = harvest.development_sample(spark, folder, n=5, seed=7).collect()
+    files = {r.source_file for r in sample}
+    assert len(files) <= 5 and files == {r.source_file for r in again}
+    table = spark.read.parquet(folder + "/harvest_records.parquet").collect()
+    want = Counter((r.source_file, r.xml) for r in table if r.source_file in files)
+    assert Counter((r.source_file, r.xml) for r in sample) == want
+    other = {r.source_file for r in harvest.development_sample(spark, folder, n=5, seed=8).collect()}
+    assert other != files or len(files) == 0
