@@ -212,3 +212,22 @@ def test_category_similarity_summary(spark):
     got = {r.category: [r.articles, r.with_similar, r.with_similar_elsewhere]
            for r in similarity.category_similarity_summary(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_full_text_and_whitespace_tokens(spark, table):
+    arts = [a for a in (xml_oracle.article(r["xml"], r["source_file"]) for r in table) if a]
+    texts = Counter()
+    tokens = Counter()
+    for a in arts:
+        text = " ".join(p for p in (a["abstract"], a["body"], a["title"]) if p is not None)
+        texts[(a["id"], text)] += 1
+        lowered = text.lower()
+        parts = re.split(r"[ \t\n\r\f\x0b]", lowered)
+        if lowered == "":
+            parts = [""]
+        else:
+            while parts and parts[-1] == "":
+                parts.pop()
+        tokens[(a["id"], tuple(parts))] += 1
+    assert Counter((r.id, r.text) for r in corpus.full_text(spark, data_dir(SCALE)).collect()) == texts
+    assert Counter((r.id, tuple(r.words)) for r in corpus.tokenize_whitespace(spark, data_dir(SCALE)).collect()) == tokens
