@@ -231,3 +231,23 @@ def test_full_text_and_whitespace_tokens(spark, table):
         tokens[(a["id"], tuple(parts))] += 1
     assert Counter((r.id, r.text) for r in corpus.full_text(spark, data_dir(SCALE)).collect()) == texts
     assert Counter((r.id, tuple(r.words)) for r in corpus.tokenize_whitespace(spark, data_dir(SCALE)).collect()) == tokens
+
+
+def test_explode_elements_and_paragraph_lengths(spark, table):
+    arts = [a for a in (xml_oracle.article(r["xml"], r["source_file"]) for r in table) if a]
+    rows, lengths = Counter(), Counter()
+    for a in arts:
+        groups = [a["paragraphs"]] + a["sections"]
+        for s, texts in enumerate(groups):
+            for p, text in enumerate(texts, 1):
+                rows[(a["id"], s, p, text)] += 1
+        allp = a["paragraphs"] + [p for sec in a["sections"] for p in sec]
+        words = sum(len(re.findall(r"[^\W]+", p)) for p in allp)
+        lengths[(a["id"], len(allp), round(words / len(allp), 9) if allp else None)] += 1
+    got = Counter(tuple(r) for r in corpus.explode_elements(spark, data_dir(SCALE)).collect())
+    assert got == rows
+    got_len = Counter(
+        (r.id, r.paragraphs, round(r.avg_words, 9) if r.avg_words is not None else None)
+        for r in corpus.avg_paragraph_length(spark, data_dir(SCALE)).collect()
+    )
+    assert got_len == lengths
