@@ -154,3 +154,28 @@ def test_harvest_latency(spark, table):
         assert (g.records, g.max_lag_days, g.late_records) == (len(v), max(v), sum(1 for x in v if x > 30))
         assert g.mean_lag_days == pytest.approx(statistics.fmean(v))
         assert g.median_lag_days in v
+
+
+def test_corpus_statistics_report(spark, rows):
+    measures = {
+        "authors": [len(a["authors"]) if a["authors"] is not None else -1 for a in rows],
+        "pages": [a["pages_count"] if a["pages_count"] is not None else -1 for a in rows],
+        "figures": [a["figures_count"] if a["figures_count"] is not None else -1 for a in rows],
+        "paragraphs": [len(a["paragraphs"]) for a in rows],
+        "sections": [len(a["sections"]) for a in rows],
+        "body_words": [len(re.findall(r"[^\W]+", a["body"] or "")) for a in rows],
+    }
+    want = {}
+    for m, values in measures.items():
+        lo, hi = float(min(values)), float(max(values))
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        n = [0] * 10
+        for x in values:
+            n[min(math.floor((x - lo) * 10 / (hi - lo)), 9)] += 1
+        for b in range(10):
+            want[(m, b)] = (lo + b * (hi - lo) / 10, lo + (b + 1) * (hi - lo) / 10, n[b])
+    got = {(r.measure, r.bin): (r.lower, r.upper, r.n) for r in corpus.corpus_statistics_report(spark, data_dir(SCALE)).collect()}
+    assert got == want
+    hist = {r.bin: r.n for r in corpus.hist_authors(spark, data_dir(SCALE)).collect()}
+    assert hist == {b: want[("authors", b)][2] for b in range(10)}
