@@ -16,7 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bpe, document_fingerprints, near_duplicates, repeated_passages, source_mixing
+from vellum.llm import (
+    bpe,
+    document_fingerprints,
+    near_duplicates,
+    page_language,
+    personal_data,
+    quality,
+    repeated_passages,
+    source_mixing,
+    token_lengths,
+    vector_search,
+)
 from vellum.llm.texts import pieces, stored
 from vellum.session import table
 
@@ -34,6 +45,50 @@ def bits(fingerprint: str) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document length in tokens as a context limit: documents that fit and tokens that stay."""
+    docs = table(spark, tables_dir, "documents")
+    return token_lengths.by_limit(token_lengths.length_histogram(docs, vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The perplexity of each document, the range that clean documents of its language keep to, and whether it is kept."""
+    judged = quality.judged(table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
+    return judged.select("doc_id", "lang", "_verdict.*")
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that people labelled as good and not toxic."""
+    return table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers.
+
+    The counts and ``base_sha256`` are of the spans that the fixed patterns find, ``spans`` lists all.
+    """
+    docs = table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.span_finder(docs)(docs["text"]).alias("found"))
+    base = found.withColumn("base", F.filter("found", lambda s: s["base"]))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+
+    def listed(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return base.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page, with the texts of ``documents`` as known examples."""
+    return page_language.identified(table(spark, tables_dir, "pages"), table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document."""
     docs = table(spark, tables_dir, "documents")
