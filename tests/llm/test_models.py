@@ -1,6 +1,5 @@
 """Token totals, quality, personal data, page languages and vector search, over made-up rows."""
 
-import base64
 import os
 import random
 
@@ -26,8 +25,8 @@ def test_totals_for_every_limit(spark):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, length long")
     histogram = token_lengths.length_histogram(docs, path)
     with open(path, "rb") as file:
-        known = token_lengths.encoding(file.read())
-    lengths = [token_lengths.token_count(known, t or "") for t in texts]
+        ranks = file.read()
+    lengths = [token_lengths.token_count(ranks, t or "") for t in texts]
     assert lengths[:4] == [0, 0, 1, 1]
     found = token_lengths.by_limit(histogram).collect()
     assert {r.length for r in found} == set(lengths) and max(lengths) > token_lengths.BLOCK
@@ -44,11 +43,10 @@ def test_totals_for_every_limit(spark):
 def test_long_white_space_gives_the_same_tokens(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        known = token_lengths.encoding(file.read())
+        ranks = file.read()
     for text in ("a" + " " * 12_000 + "b c", "\n" * 15_000 + "x" + " " * 12_000, "word " * 4000):
-        assert token_lengths.token_count(known, text) == len(known.encode_ordinary(text))
-    assert token_lengths.token_count(known, " " * 2_000_000 + "x") > 0
-    assert base64.b64encode(b"!") in open(path, "rb").read()
+        assert token_lengths.token_count(ranks, text) == len(token_lengths.encoding(ranks).encode_ordinary(text))
+    assert token_lengths.token_count(ranks, " " * 2_000_000 + "x") > 0
 
 
 def test_probabilities_of_each_context_add_up_to_one():

@@ -28,25 +28,26 @@ BLOCK = 1024
 #: White space too long for the library's pattern; it is one piece, without its last character if a word follows.
 LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}(?=[{SPACE}]|$)")
 
-_encodings: dict[int, tiktoken.Encoding] = {}
+_encodings: dict[tuple[int, str], tiktoken.Encoding] = {}
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file's content, kept between the tasks of a Python worker."""
-    key = hash(ranks)
+    key = hash(ranks), pattern  # bytes remember their hash
     if key not in _encodings:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        _encodings[key] = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={})
     return _encodings[key]
 
 
-def token_count(known: tiktoken.Encoding, text: str) -> int:
+def token_count(ranks: bytes, text: str) -> int:
     """The number of tokens of a text."""
+    known = encoding(ranks)
     if len(text) < 10_000:
         return len(known.encode_ordinary(text))
     total = at = 0
     for found in LONG_SPACE.finditer(text):
-        total += len(known.encode_ordinary(text[at : found.start()])) + len(known.encode_single_piece(found[0]))
+        total += len(known.encode_ordinary(text[at : found.start()])) + len(encoding(ranks, "(?s).+").encode_ordinary(found[0]))
         at = found.end()
     return total + len(known.encode_ordinary(text[at:]))
 
@@ -61,9 +62,8 @@ def length_histogram(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one file of a fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoding(ranks.value)
         for piece in pieces(batches, limit=16 << 20):
-            lengths = [token_count(known, text or "") for text in piece.column("text").to_pylist()]
+            lengths = [token_count(ranks.value, text or "") for text in piece.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(lengths, return_counts=True)], ["length", "documents"])
 
     found = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "length long, documents long")
