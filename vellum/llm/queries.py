@@ -48,7 +48,8 @@ def bits(fingerprint: str) -> Column:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document length in tokens as a context limit: documents that fit and tokens that stay."""
     docs = table(spark, tables_dir, "documents")
-    return token_lengths.by_limit(token_lengths.length_histogram(docs, vocabulary("byte_bpe_50k.tiktoken")))
+    histogram = token_lengths.length_histogram(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    return token_lengths.by_limit(stored(histogram, "lengths"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
