@@ -105,7 +105,7 @@ def test_encoding_equals_the_tokenizers_library(spark):
     pick = random.Random(6)
     texts = odd + ["".join(pick.choice("abcdeinorst ,.'ABCÉß\n") for _ in range(2000)) for _ in range(20)]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate([*texts, None])], "doc_id long, text string, ids long")
-    for row in bpe.encoded(docs, path).collect():
+    for row in bpe.encoded(docs, path, decode=True).collect():
         ids = known.encode([*texts, ""][row.doc_id], add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.decoded == known.decode(ids, skip_special_tokens=False)

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.texts import pieces
+from vellum.llm.texts import pieces, short_batches
 
 #: White space of the vocabulary's normalizer; everything else belongs to a word.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,7 +34,7 @@ PARTS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L
 RUN = regex.compile(f"[^{SPACE}]+")
 NO_RANK = 1 << 40
 #: So many encoded runs are remembered between batches; others are encoded again.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def byte_signs() -> list[str]:
@@ -153,13 +153,14 @@ def encoder(vocabulary: str) -> Encoder:
     return _encoders[key]
 
 
-def encoded(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_tokens``, ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` of every whole text.
+def encoded(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
+    """``key``, ``n_tokens`` and ``ids`` (binary, little-endian unsigned 32-bit) of every whole text.
 
-    ``decoded`` is the text that the ids stand for; leave it out with ``drop``.
+    With ``decode`` there is also ``decoded``, the text that the ids stand for.
     A null or empty text has no tokens.  Rows are encoded one by one, so repeated
     or null keys stay as they are, and an empty table gives no rows.
     """
+    short_batches(docs.sparkSession)
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # one file of a fixed size
 
@@ -167,8 +168,11 @@ def encoded(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: st
         known = encoder(vocabulary.value)
         for piece in pieces(batches):
             ids = known.encode([x or "" for x in piece.column("text").to_pylist()])
-            columns = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(known.decode, ids), pa.string())]
-            yield pa.RecordBatch.from_arrays([piece.column("key"), *columns], ["key", "n_tokens", "ids", "decoded"])
+            columns = [piece.column("key"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array(map(known.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
+    names = ["key", "n_tokens", "ids", "decoded"]
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"key {dict(rows.dtypes)['key']}, n_tokens long, ids binary, decoded string").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {dict(rows.dtypes)['key']}, n_tokens long, ids binary{', decoded string' * decode}").withColumnRenamed("key", key)

@@ -50,7 +50,7 @@ def run_counts(texts: DataFrame, group: str = "group", order: int = ORDER) -> Da
     """How often each run occurs in the texts of each group: ``group``, ``run``, ``n``.  Counted within tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=16 << 20):
+        for piece in pieces(batches, limit=4 << 20):
             groups = piece.column("group").dictionary_encode()
             for k, name in enumerate(groups.dictionary):
                 counts = np.bincount(runs(piece.column("text").filter(pc.equal(groups.indices, k)), order)[0])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.graphs import components, meetings
-from vellum.llm.texts import pieces, stored
+from vellum.llm.texts import pieces, short_batches, stored
 
 #: Bit values of each byte value: row b holds the eight bits of b, lowest first.
 BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -64,6 +64,7 @@ def fingerprints(docs: DataFrame, width: int = 3, key: str = "doc_id", text: str
             prints = simhashes(piece.column("text"), width).view(np.int64)
             yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(prints)], ["key", "fingerprint"])
 
+    short_batches(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, "key long, fingerprint long").withColumnRenamed("key", key)
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.texts import pieces, short_batches
+
 KINDS = ("email", "ip", "card", "phone")
 #: A span has at most so many tokens.
 LONGEST = 4
@@ -294,6 +296,7 @@ def span_finder(docs: DataFrame, text: str = "text") -> Callable[[Column], Colum
     :data:`KINDS` and then by start.  A null or empty text has none.  The
     sample is drawn by the hash of the text, so reruns agree.  Without any personal data to learn from, only base spans are found.
     """
+    short_batches(docs.sparkSession)
     marked = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("@|[0-9]{4}|[0-9][.][0-9]"))
     sample = marked.where(F.length("text") < 20_000).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).toArrow()
     texts = sample.column("text").to_pylist()
@@ -303,7 +306,7 @@ def span_finder(docs: DataFrame, text: str = "text") -> Callable[[Column], Colum
     def spans(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
         out = []
-        for value in column.to_pylist():
+        for value in _texts(column):
             base = base_spans(value) if value else []
             every = [(*s, True) for s in base] + [(*s, False) for s in (added_spans(value, base, weights.value) if value else [])]
             out.append([{"kind": KINDS[k], "start": a, "end": b, "base": own} for k, a, b, own in sorted(every)])
@@ -321,16 +324,24 @@ def masked(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, own in zip(texts.to_pylist(), spans.to_pylist()):
-            for start, end, kind in reversed(_joined(own or [])):
-                value = f"{value[:start]}[{kind.upper()}]{value[end:]}"
-            out.append(value)
-        return pa.array(out, pa.string())
+        done = []
+        for piece in pieces([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])]):
+            out = piece.column("text").to_pylist()
+            for row, own in enumerate(piece.column("spans").to_pylist()):
+                for start, end, kind in reversed(_joined(own or [])):
+                    out[row] = f"{out[row][:start]}[{kind.upper()}]{out[row][end:]}"
+            done.append(pa.array(out, pa.string()))
+        return pa.concat_arrays(done or [pa.array([], pa.string())])
 
     return docs.withColumn(text, mask(docs[text].cast("string"), found))
 
 
+def _texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column, a few at a time in Python's memory."""
+    for piece in pieces([pa.RecordBatch.from_arrays([column], ["text"])]):
+        yield from piece.column("text").to_pylist()
+
+
 def _joined(spans: list[dict]) -> list[tuple[int, int, str]]:
     """Spans in order of start, overlapping ones as one."""
     out: list[tuple[int, int, str]] = []

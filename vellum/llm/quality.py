@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.language_model import log_probabilities, run_counts, runs
-from vellum.llm.texts import pieces, stored
+from vellum.llm.texts import pieces, short_batches, stored
 
 #: At most so many trusted documents are used; their keys are sent to every executor.
 TRUSTED = 1_000_000
@@ -23,9 +24,8 @@ ENOUGH = 30
 USUAL = 200
 
 
-def surprise(model: np.ndarray, docs: DataFrame) -> Column:
-    """Adds up a text's negative log probability: a struct of ``runs`` scored and their ``total``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # one number for each possible run of classes
+def surprise(shared: Broadcast, docs: DataFrame) -> Column:
+    """Adds up a text's negative log probability by a model: a struct of ``runs`` scored and their ``total``."""
 
     @F.arrow_udf("struct<runs: long, total: double>")
     def score(texts: pa.Array) -> pa.Array:
@@ -48,11 +48,13 @@ def judged(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high: float
     language is one of its own.  Texts of under four bytes (null and empty ones too) have no perplexity and
     are kept, and so is everything where nothing is trusted.  An empty table gives no rows.
     """
+    short_batches(docs.sparkSession)
     known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED)
     clean = docs.select("doc_id", "lang", "text").join(F.broadcast(known), "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     counts = run_counts(clean.where(~held_out).withColumn("group", F.lit("clean"))).select("run", "n")
-    model = log_probabilities(counts.toArrow())
+    # One number for each possible run of classes.
+    model = docs.sparkSession.sparkContext.broadcast(log_probabilities(counts.toArrow()))
 
     told = clean.where(held_out)
     told = stored(told.select("lang", surprise(model, told).alias("s")), "held-out").where("s.runs > 0")

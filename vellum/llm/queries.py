@@ -114,7 +114,7 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document and digests of its ids and of the text they decode to."""
-    found = bpe.encoded(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    found = bpe.encoded(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), decode=True)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
