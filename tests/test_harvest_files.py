@@ -138,3 +138,20 @@ def test_element_scans_match_brute_force(spark):
             except ET.ParseError:
                 pass
         assert got == sorted(want), tag
+
+
+def test_stream_takes_late_files_and_only_committed_output(spark):
+    """A file dated long ago arrives last; a file left behind by a failed write is no part of the table."""
+    root, out, ck = _tree({}), tempfile.mkdtemp(prefix="run-") + "/out", tempfile.mkdtemp(prefix="run-ck-")
+    for number, age_days in ((1, 0), (2, 1), (3, 30)):
+        path = f"2016/2016-01-0{number}_2016-01-0{number + 1}/records00000.xml.gz"
+        _tree({path: [GOOD.format(i=number)]}, root)
+        when = os.path.getmtime(os.path.join(root, path)) - age_days * 86_400
+        os.utime(os.path.join(root, path), (when, when))
+        harvest_stream.start_ingest(spark, root, out, ck).awaitTermination()
+    assert sorted(r.id for r in harvest.read_articles(spark, out).collect()) == [1, 2, 3]
+    part = next(os.path.join(d, f) for d, _, files in os.walk(out) for f in files if f.endswith(".parquet"))
+    with open(part, "rb") as source, open(os.path.join(os.path.dirname(part), "part-left-behind.parquet"), "wb") as target:
+        target.write(source.read())
+    assert sorted(r.id for r in harvest.read_articles(spark, out).collect()) == [1, 2, 3]
+    assert harvest.read_quarantine(spark, out).collect() == []

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.session import cut_lineage
+
 
 def dense_index(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:
     """Adds ``name``: 0-based consecutive positions in ``order`` (which must be total)."""
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions differently in the two branches that read them.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(parts, *order)
+    # Ranges are cut by a sample, so another evaluation could cut them elsewhere:
+    # the numbered rows are written once, and both branches below read that copy.
+    ordered = cut_lineage(
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))

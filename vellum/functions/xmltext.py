@@ -44,9 +44,15 @@ def non_empty_texts(elements: Column) -> Column:
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def without_comments(xml: Column) -> Column:
+    """The XML without comments and CDATA sections, whose content may look like tags."""
+    plain = F.regexp_replace(xml, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    return F.when(F.contains(xml, F.lit("<!")), plain).otherwise(xml)
+
+
 def element_count(xml: Column, name: str) -> Column:
     """Number of start (or empty-element) tags of a local element name."""
-    return F.regexp_count(xml, F.lit("<" + PREFIX + name + r"[\s/>]")).cast("int")
+    return F.regexp_count(without_comments(xml), F.lit("<" + PREFIX + name + r"[\s/>]")).cast("int")
 
 
 def has_element(xml: Column, name: str) -> Column:

@@ -23,6 +23,7 @@ def stream_records(spark: SparkSession, root: str, max_files_per_trigger: int |
         .option("lineSep", "</record>")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", RECORD_FILE_GLOB)
+        .option("maxFileAge", "36500d")  # by default, files a week older than the newest one are passed over
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
