@@ -1,8 +1,7 @@
 """Reading Spark ML vectors as plain arrays, inside the JVM.
 
 A vector column is a user-defined type stored as a struct of
-``(type, size, indices, values)``.  Serialising it to JSON and reading that
-back with the struct schema gives its arrays without a Python round trip.
+``(type, size, indices, values)``, which ``unwrap_udt`` lays open.
 """
 
 from __future__ import annotations
@@ -10,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_struct(vector: Column) -> Column:
     """The stored form of a vector: type (0 sparse, 1 dense), size, indices, values."""
-    wrapped = F.from_json(F.to_json(F.struct(vector.alias("v"))), f"struct<v:{VECTOR_STRUCT}>")
-    return wrapped["v"]
+    return F.unwrap_udt(vector)
 
 
 def sparse_entries(vector: Column) -> Column:
@@ -27,6 +23,4 @@ def sparse_entries(vector: Column) -> Column:
 
 def first_values(vectors: Column) -> Column:
     """First value of each vector of an array of one-element vectors, as longs."""
-    as_json = F.to_json(F.struct(vectors.alias("v")))
-    parsed = F.from_json(as_json, f"struct<v:array<{VECTOR_STRUCT}>>")["v"]
-    return F.transform(parsed, lambda h: F.get(h["values"], 0).cast("long"))
+    return F.transform(vectors, lambda v: F.get(F.unwrap_udt(v)["values"], 0).cast("long"))

@@ -8,7 +8,7 @@ scan-parse-project stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions.xmltext import clean, element_count, non_empty_texts
@@ -177,10 +177,10 @@ def figure_count(xml: Column) -> Column:
     return F.nullif(element_count(xml, "fig"), F.lit(0))
 
 
-def article_columns() -> list[Column]:
-    """The typed article fields of a record parsed into ``rec`` beside its raw ``xml``."""
+def article_columns(names: list[str] | None = None) -> list[Column]:
+    """The typed article fields, all or the named ones, of a record parsed into ``rec`` beside its raw ``xml``."""
     rec, xml = F.col("rec"), F.col("xml")
-    return [
+    fields = [
         record_id(rec["header"]["identifier"]).alias("id"),
         F.col("harvest_day"),
         F.col("source_file"),
@@ -195,6 +195,7 @@ def article_columns() -> list[Column]:
         page_count(rec).alias("pages_count"),
         figure_count(xml).alias("figures_count"),
     ]
+    return [field for name, field in zip(ARTICLE_COLUMNS, fields) if names is None or name in names]
 
 
 def article_rows(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
@@ -208,18 +209,21 @@ def article_rows(records: DataFrame, extra: list[Column] | None = None) -> DataF
 
 
 def versioned_records(
-    records: DataFrame, extra: list[Column] | None = None, with_deletions: bool = True
+    records: DataFrame, extra: list[Column] | None = None, with_deletions: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Article records, and deletion records unless left out, with the keys that order their versions.
 
     Adds ``datestamp`` (NULL when missing or invalid), ``deleted`` and the raw
-    ``xml``, which breaks the last ties in code-point order.
+    ``xml``, which breaks the last ties in code-point order.  Spark cannot
+    prune the fields of the struct that versions are compared by, so name the
+    article ``columns`` that are needed: the others are never shuffled.
     """
     kept = (is_article() | is_deletion()) if with_deletions else is_article()
     parsed = parse_records(records).where(is_well_formed() & kept)
     rec = F.col("rec")
     return parsed.select(
-        *article_columns(),
+        *article_columns(columns and ["id", "harvest_day", *columns]),
         datestamp(rec).alias("datestamp"),
         is_deletion().alias("deleted"),
         F.col("xml"),
@@ -240,16 +244,19 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def latest_articles(
-    records: DataFrame, extra: list[Column] | None = None, apply_deletions: bool = False
+    records: DataFrame, extra: list[Column] | None = None, apply_deletions: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """One row per article id: its latest well-formed article version.
 
     By default deletion records are ignored, so every article keeps its
     newest delivered version (the corpus as harvested).  With
     ``apply_deletions`` an id whose latest record is a deletion has no row
-    (the current table, as ``article_upsert`` keeps it).
+    (the current table, as ``article_upsert`` keeps it).  Records without a
+    numeric identifier belong to no article and give no row.  With ``columns``
+    the result holds these, ``id``, ``harvest_day`` and ``datestamp``.
     """
-    return latest_versions(versioned_records(records, extra, with_deletions=apply_deletions))
+    return latest_versions(versioned_records(records, extra, with_deletions=apply_deletions, columns=columns))
 
 
 def merge_batch(state: DataFrame | None, batch_records: DataFrame) -> DataFrame:
@@ -267,7 +274,25 @@ def merge_batch(state: DataFrame | None, batch_records: DataFrame) -> DataFrame:
     return _winners(state.unionByName(incoming))
 
 
-def _winners(versions: DataFrame) -> DataFrame:
+def store_batch(records: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Merges harvest records into the stored versions at ``path``.
+
+    Each harvest day adds its winning version per id to the store, and reading
+    takes the winner over all days.  A day costs only its own records, not a
+    rewrite of the table, and storing it again changes nothing that
+    ``stored_articles`` returns.
+    """
+    versions = versioned_records(records, columns=columns)
+    _winners(versions, "id", "harvest_day").write.mode("append").parquet(path)
+
+
+def stored_articles(spark: SparkSession, path: str) -> DataFrame:
+    """The current article table of the versions that ``store_batch`` keeps at ``path``."""
+    return latest_versions(spark.read.parquet(path))
+
+
+def _winners(versions: DataFrame, *keys: str) -> DataFrame:
+    keys = keys or ("id",)
     value_cols = [c for c in versions.columns if c not in ("id", "datestamp", "harvest_day", "xml")]
     ordered = F.struct(
         F.col("datestamp").alias("datestamp"),
@@ -275,7 +300,7 @@ def _winners(versions: DataFrame) -> DataFrame:
         F.col("xml").alias("xml"),
         *[F.col(c).alias(c) for c in value_cols],
     )
-    best = versions.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(ordered).alias("v"))
+    best = versions.where(F.col("id").isNotNull()).groupBy(*keys).agg(F.max(ordered).alias("v"))
     return best.select("id", "v.*").select(*versions.columns)
 
 

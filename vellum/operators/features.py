@@ -16,15 +16,16 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, S
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.vectors import VECTOR_STRUCT, sparse_entries
+from vellum.functions.vectors import sparse_entries
 
 SIMILARITY_FEATURES = 1 << 18
 CLUSTERING_FEATURES = 100
 
-# Keeps the rows whose weighted vector has at least one non-zero entry.
+# Keeps the rows whose weighted vector has at least one non-zero entry.  SQL text, which a saved
+# pipeline needs, cannot unwrap a vector, so it goes through JSON here.
 NON_ZERO_FEATURES = (
     "SELECT * FROM __THIS__ WHERE exists(from_json(to_json(named_struct('v', features)), "
-    f"'struct<v:{VECTOR_STRUCT}>').v.`values`, x -> x != 0)"
+    "'struct<v:struct<`values`:array<double>>>').v.`values`, x -> x != 0)"
 )
 
 
@@ -76,11 +77,11 @@ def slot_rows(featured: DataFrame, with_weight: bool = True) -> DataFrame:
     return exploded.select(*cols)
 
 
-def article_sets(featured: DataFrame) -> DataFrame:
-    """(id, set): each article's sorted slots with non-zero weight; empty sets left out."""
+def article_sets(featured: DataFrame, *keep: str) -> DataFrame:
+    """(id, set) and the columns to keep: each article's sorted slots with non-zero weight; empty sets left out."""
     entries = sparse_entries(F.col("features"))
     slots = F.transform(F.filter(entries, lambda e: e["value"] != 0), lambda e: e["index"])
-    return featured.select("id", F.array_sort(slots).alias("set")).where(F.size("set") > 0)
+    return featured.select("id", F.array_sort(slots).alias("set"), *keep).where(F.size("set") > 0)
 
 
 def document_frequencies(featured: DataFrame, model: PipelineModel) -> DataFrame:

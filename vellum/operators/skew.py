@@ -1,11 +1,11 @@
-"""Salting the hot keys of a self-join so no single task receives a whole hot group.
+"""Cutting the hot keys of a join into blocks, so no single task receives a whole hot group.
 
-A key that holds a large share of all rows (one LSH bucket, one common
-slot) would send all of its rows to one task.  Keys above ``hot_rows`` rows
-are split: on one side each row of a hot key gets one of ``s`` salts
-(from a hash of its id), and on the other side each row of that key is
-repeated once per salt, so the key's work is spread over ``s`` tasks.  Other
-keys get salt 0 and are not repeated.
+A key that holds a large share of all rows (one LSH bucket, one common slot)
+would send all of its rows to one task.  The rows of such a key are cut into
+blocks of about ``hot_rows`` rows on each side, by a hash of an id, and every
+pair of blocks gets a salt of its own: a row is repeated once for each block
+of the other side.  A task then compares one block with one block, however
+large the key is.  Other keys are one block on both sides and are not repeated.
 
 The table of hot keys is joined as a broadcast: it has at most
 ``total rows / hot_rows`` entries, a bound that holds whatever the data.
@@ -18,28 +18,34 @@ from pyspark.sql import functions as F
 
 
 def salt_join_sides(
-    spread: DataFrame, repeat: DataFrame, keys: list[str], id_col: str = "id", hot_rows: int = 50_000
+    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str, hot_rows: int = 50_000
 ) -> tuple[DataFrame, DataFrame]:
     """Adds ``salt`` to both sides of a join on ``keys``; join them on ``keys + ['salt']``.
 
-    Hot keys are counted on ``spread``, whose rows of a hot key are spread
-    over the salts by a hash of ``id_col``; the rows of ``repeat`` with that
-    key are repeated once per salt.  Every matching pair still meets exactly
-    once.  For a self-join pass the same rows as both sides.  Finding the hot
-    keys is one aggregation combined map-side; when there are none, both
+    Every matching pair still meets exactly once.  Finding the hot keys is an
+    aggregation of each side combined map-side; when there are none, both
     sides get salt 0 and no extra join is planned.
     """
-    sizes = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select(
-        *keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts")
-    )
 
-    if not hot.take(1):
-        return spread.withColumn("salt", F.lit(0)), repeat.withColumn("salt", F.lit(0))
+    def hot(df: DataFrame, blocks: str) -> DataFrame:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+        return sizes.select(*keys, F.ceil(F.col("_rows") / hot_rows).cast("int").alias(blocks))
+
+    blocks = hot(left, "_m").join(hot(right, "_n"), keys, "full_outer").fillna(1, ["_m", "_n"])
+    if not blocks.take(1):
+        return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
 
     def tag(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(hot), keys, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+        return df.join(F.broadcast(blocks), keys, "left").fillna(1, ["_m", "_n"])
+
+    def block(id_col: str, of: str):
+        return F.pmod(F.xxhash64(id_col), F.col(of)).cast("int")
 
-    spread_side = tag(spread).withColumn("salt", F.pmod(F.xxhash64(F.col(id_col)), F.col("_salts")).cast("int"))
-    repeat_side = tag(repeat).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return spread_side.drop("_salts"), repeat_side.drop("_salts")
+    # Pair (i, j) of the m blocks on the left and the n on the right has salt i * n + j.
+    salted_left = tag(left).withColumn(
+        "salt", F.explode(F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda j: block(left_id, "_m") * F.col("_n") + j))
+    )
+    salted_right = tag(right).withColumn(
+        "salt", F.explode(F.transform(F.sequence(F.lit(0), F.col("_m") - 1), lambda i: i * F.col("_n") + block(right_id, "_n")))
+    )
+    return salted_left.drop("_m", "_n"), salted_right.drop("_m", "_n")

@@ -19,9 +19,9 @@ from vellum.functions.text import (
 )
 from vellum.functions.xmltext import clean, restore_lt
 from vellum.operators import profile
-from vellum.operators.articles import article_rows, latest_articles, primary_category
+from vellum.operators.articles import article_rows, latest_articles, primary_category, store_batch, stored_articles
 from vellum.operators.nested import nested_value
-from vellum.session import table
+from vellum.session import table, work_dir
 from vellum.sources.harvest import (
     DAY_DIR_REGEX,
     RECORD_FILE_REGEX,
@@ -50,9 +50,10 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_rows(records(spark, tables_dir))
 
 
-def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per article id: its latest article version (deletion records ignored)."""
-    return latest_articles(records(spark, tables_dir))
+def latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """One row per article id: its latest article version (deletion records ignored), whole or the named columns."""
+    current = latest_articles(records(spark, tables_dir), columns=list(columns) or None)
+    return current.select(*columns) if columns else current
 
 
 def article_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,12 +230,20 @@ def reharvest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reharvest_report(parsed(spark, tables_dir))
 
 
-def article_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current article table: one row per id, newest version, deletions applied."""
-    return latest_articles(records(spark, tables_dir), apply_deletions=True).select(
-        "id", "datestamp", "harvest_day", "source_file", "title", "abstract", "body",
-        "categories", "authors", "pages_count", "figures_count",
-    )
+UPSERT_COLUMNS = ["source_file", "title", "abstract", "body", "categories", "authors", "pages_count", "figures_count"]
+
+
+def article_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merges the harvest into the stored article versions and returns the current table.
+
+    The current table has one row per id, its newest version, with deletions
+    applied.  ``store`` is a folder that later harvests are merged into by
+    further calls; without one the versions go to a new scratch folder.
+    Merging a harvest again changes nothing.
+    """
+    store = store or work_dir(spark, "article-versions")
+    store_batch(records(spark, tables_dir), store, UPSERT_COLUMNS)
+    return stored_articles(spark, store).select("id", "datestamp", "harvest_day", *UPSERT_COLUMNS)
 
 
 def duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +253,7 @@ def duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys; the few candidate groups are then checked on the full text, so the
     result is exact.
     """
-    cur = latest(spark, tables_dir).where(F.col("body").isNotNull() & (F.col("body") != " "))
+    cur = latest(spark, tables_dir, "id", "body").where(F.col("body").isNotNull() & (F.col("body") != " "))
     keyed = cur.select("id", "body", F.sha2("body", 256).alias("digest"))
     shared = keyed.groupBy("digest").agg(F.count_distinct("id").alias("k")).where(F.col("k") > 1)
     candidates = keyed.join(shared.select("digest"), "digest", "left_semi")
@@ -356,12 +365,13 @@ def corpus_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per affiliation country of the harvested corpus: articles, mean authors and mean pages."""
-    return profile.stats_by_country(latest(spark, tables_dir))
+    return profile.stats_by_country(latest(spark, tables_dir, "id", "authors", "affiliations", "pages_count"))
 
 
 def stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category (trimmed, lower-cased): articles and mean pages, figures, sections and body words."""
-    return profile.stats_by_category(latest(spark, tables_dir))
+    columns = ["id", "categories", "pages_count", "figures_count", "sections", "body"]
+    return profile.stats_by_category(latest(spark, tables_dir, *columns))
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +436,7 @@ FROM d
 
 def stats_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per affiliation institution: articles, author links and distinct countries."""
-    return profile.stats_by_institution(latest(spark, tables_dir))
+    return profile.stats_by_institution(latest(spark, tables_dir, "id", "affiliations"))
 
 
 def harvest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

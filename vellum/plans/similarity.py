@@ -1,7 +1,7 @@
 """Similar-article jobs: features, signatures, buckets and pairs over the harvest tables.
 
-All of them start from the current version of every article (one row per id,
-deletions applied) and the body weighting of ``vellum.operators.features``.
+All of them start from the newest version of every harvested article (one row per
+id, deletion records ignored) and the body weighting of ``vellum.operators.features``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import MinHashLSHModel, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +23,38 @@ from vellum.session import cut_lineage, work_dir
 
 
 def _body_features(spark: SparkSession, tables_dir: str, num_features: int):
-    """Fitted body weighting and the weighted articles, checkpointed once for reuse."""
-    articles = cut_lineage(latest(spark, tables_dir).select("id", "title", "body"))
+    """Fitted body weighting and the weighted articles, checkpointed once for reuse, without their texts."""
+    articles = cut_lineage(latest(spark, tables_dir, "id", "title", "body"))
     model, featured = feat.fit_body_features(articles, num_features)
-    return model, cut_lineage(featured)
+    return model, cut_lineage(featured.select("id", "title", "tokens", "rawFeatures", "features"))
 
 
 def signed_articles(featured: DataFrame, num_tables: int = 2, seed: int = sim.SEED):
     """MinHash model and the signed articles (id, set, sig) of non-empty weighted vectors.
 
-    Signatures are column expressions over each article's slot set with the
-    coefficients the fitted model uses, so an empty vector never reaches the
-    model's function whatever order Spark evaluates filters in.
+    The model fails on an empty vector, and Spark may evaluate a filter after
+    the model's function, so the model reads a written copy without such vectors.
     """
-    mh_model = sim.minhash(num_tables, seed).fit(SQLTransformer(statement=feat.NON_ZERO_FEATURES).transform(featured))
-    sets = feat.article_sets(featured)
-    signed = cut_lineage(sets.withColumn("sig", sim.signature(F.col("set"), num_tables, seed)))
-    return mh_model, signed
+    sets = cut_lineage(feat.article_sets(featured, "features"))
+    mh_model = sim.minhash(num_tables, seed).fit(sets)
+    return mh_model, cut_lineage(sim.signatures(mh_model.transform(sets)))
+
+
+def save_model(weighting: PipelineModel, mh_model: MinHashLSHModel, path: str) -> None:
+    """Saves the fitted weighting and MinHash model as one pipeline."""
+    stages = [*weighting.stages, SQLTransformer(statement=feat.NON_ZERO_FEATURES), mh_model]
+    PipelineModel(stages=stages).write().save(path)
+
+
+def signed_by_saved_model(articles: DataFrame, path: str) -> DataFrame:
+    """(id, set, sig) of articles weighted and hashed by a saved model; empty vectors are left out.
+
+    The weighted articles are checkpointed before the last stage, the MinHash
+    model, so that it only ever sees vectors with a non-zero entry.
+    """
+    model = PipelineModel.load(path)
+    weighted = cut_lineage(PipelineModel(stages=model.stages[:-1]).transform(articles).select("id", "features"))
+    return sim.signatures(model.stages[-1].transform(feat.article_sets(weighted, "features")))
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str, num_features: int = 20) -> DataFrame:
@@ -122,25 +137,26 @@ def lsh_pair_recall(
 
 def vocabulary_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article and term of the corpus vocabulary: occurrences in the article and document frequency."""
-    articles = latest(spark, tables_dir).select("id", remove_stop_words(ascii_tokens(F.col("body"))).alias("t"))
+    articles = latest(spark, tables_dir, "id", "body").select("id", remove_stop_words(ascii_tokens(F.col("body"))).alias("t"))
     counts = articles.select("id", F.explode("t").alias("term")).groupBy("id", "term").agg(
         F.count(F.lit(1)).alias("count")
     )
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # A common term is held by a large share of articles: its rows are salted
+    # A common term is held by a large share of articles: its rows are cut into blocks
     # and its single document-frequency row repeated, instead of one task taking them all.
-    spread, repeat = salt_join_sides(counts, df, ["term"], "id")
+    spread, repeat = salt_join_sides(counts, df, ["term"], "id", "df")
     return spread.join(repeat, ["term", "salt"]).select("id", "term", "count", "df")
 
 
 def new_article_neighbors(
     spark: SparkSession, tables_dir: str, day: str | None = None, k: int = 5,
-    num_features: int = feat.SIMILARITY_FEATURES,
+    num_features: int = feat.SIMILARITY_FEATURES, model_path: str | None = None,
 ) -> DataFrame:
     """Nearest known articles of each article harvested on ``day`` (default: the last day).
 
     The weighting and MinHash model are fitted on the articles known before
-    that day and applied unchanged to the new ones.
+    that day and saved; the saved model hashes the new ones.  ``model_path`` is
+    where it is saved (by default a new scratch folder).
     """
     from vellum.plans.corpus import records
     from vellum.operators.articles import latest_articles
@@ -149,13 +165,13 @@ def new_article_neighbors(
     recs = records(spark, tables_dir).withColumn("_day", harvest_day(F.col("source_file")))
     if day is None:
         day = recs.agg(F.max("_day")).first()[0]
-    known = cut_lineage(latest_articles(recs.where(F.col("_day") < F.lit(day)).drop("_day")).select("id", "body"))
-    new = latest_articles(recs.where(F.col("_day") == F.lit(day)).drop("_day")).select("id", "body")
-    model, known_featured = feat.fit_body_features(known, num_features)
-    mh_model, known_signed = signed_articles(cut_lineage(known_featured))
-    new_sets = feat.article_sets(model.transform(new))
-    new_signed = new_sets.withColumn("sig", sim.signature(F.col("set")))
-    return sim.nearest_known(new_signed, known_signed, k)
+    known = cut_lineage(latest_articles(recs.where(F.col("_day") < F.lit(day)), columns=["body"]).select("id", "body"))
+    new = latest_articles(recs.where(F.col("_day") == F.lit(day)), columns=["body"]).select("id", "body")
+    weighting, featured = feat.fit_body_features(known, num_features)
+    mh_model, known_signed = signed_articles(featured.select("id", "features"))
+    model_path = model_path or f"{work_dir(spark, 'neighbors')}/min_hash_model"
+    save_model(weighting, mh_model, model_path)
+    return sim.nearest_known(cut_lineage(signed_by_saved_model(new, model_path)), known_signed, k)
 
 
 def article_similarity_run(
@@ -172,14 +188,20 @@ def article_similarity_run(
     """
     output = output or work_dir(spark, "similarity")
     run = run or f"run_{uuid.uuid4().hex[:8]}"
-    base = f"{output.rstrip('/')}/{run}"
-    articles = latest(spark, tables_dir).select("id", "title", "abstract", "body", "categories")
-    weighting, featured = feat.fit_body_features(articles, num_features)
+    articles = latest(spark, tables_dir, "id", "title", "abstract", "body", "categories")
+    return match_articles(articles, f"{output.rstrip('/')}/{run}", run, num_features, num_tables, threshold)
+
+
+def match_articles(
+    articles: DataFrame, base: str, run: str, num_features: int = 20, num_tables: int = 2, threshold: float = 0.5,
+) -> DataFrame:
+    """The matching job over any table of articles (id, title, body and more), one row per id; see ``article_similarity_run``."""
+    spark = articles.sparkSession
+    weighting, featured = feat.fit_body_features(cut_lineage(articles), num_features)
     save_table(featured.drop("body_text"), f"{base}/articles", f"articles_{run}")
     stored = spark.read.parquet(f"{base}/articles")
     mh_model, signed = signed_articles(stored, num_tables)
-    full_model = PipelineModel(stages=[*weighting.stages, SQLTransformer(statement=feat.NON_ZERO_FEATURES), mh_model])
-    full_model.write().save(f"{base}/min_hash_model")
+    save_model(weighting, mh_model, f"{base}/min_hash_model")
     bucket_rows = sim.buckets(signed, stored.select("id", "title"))
     save_table(bucket_rows, f"{base}/articles_partitioned_by_hashes", f"articles_partitioned_by_hashes_{run}")
     pairs = sim.lsh_join(signed, threshold).orderBy("jaccard_distance", "id1", "id2")
@@ -195,19 +217,11 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signatures computed by the saved and reloaded similarity model.
-
-    The reloaded pipeline weights the articles and drops empty vectors; the
-    result is checkpointed before its last stage, the MinHash model, so that
-    stage only ever sees vectors with a non-zero entry.
-    """
+    """Signatures computed by the saved and reloaded similarity model."""
     output, run = work_dir(spark, "similarity"), f"run_{uuid.uuid4().hex[:8]}"
     article_similarity_run(spark, tables_dir, output=output, run=run)
-    model = PipelineModel.load(f"{output}/{run}/min_hash_model")
-    articles = latest(spark, tables_dir).select("id", "title", "abstract", "body", "categories")
-    weighted = cut_lineage(PipelineModel(stages=model.stages[:-1]).transform(articles))
-    hashed = model.stages[-1].transform(weighted)
-    return sim.signature_rows(sim.signatures(hashed))
+    articles = latest(spark, tables_dir, "id", "body")
+    return sim.signature_rows(signed_by_saved_model(articles, f"{output}/{run}/min_hash_model"))
 
 
 def category_similarity_summary(
@@ -222,7 +236,7 @@ def category_similarity_summary(
 
     _, featured = _body_features(spark, tables_dir, num_features)
     pairs = sim.exact_join(cut_lineage(feat.article_sets(featured)), threshold)
-    cats = latest(spark, tables_dir).select("id", primary_category(F.col("categories")).alias("category"))
+    cats = latest(spark, tables_dir, "id", "categories").select("id", primary_category(F.col("categories")).alias("category"))
     left = cats.select(F.col("id").alias("id1"), F.col("category").alias("c1"))
     right = cats.select(F.col("id").alias("id2"), F.col("category").alias("c2"))
     per_article = (
