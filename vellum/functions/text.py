@@ -51,13 +51,12 @@ def whitespace_tokens(text: Column) -> Column:
     """Lower-cased text split at each white-space character.
 
     Empty tokens from leading or repeated white space are kept and trailing
-    empty tokens are dropped, so ' a  b. ' gives ['', 'a', '', 'b.'].
+    empty tokens are dropped, so ' a  b. ' gives ['', 'a', '', 'b.'] and '' gives [].
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
     stripped = F.regexp_replace(lowered, WHITE_SPACE + "+$", "")
     return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast(EMPTY_STRINGS))
+        F.when(stripped == "", F.array().cast(EMPTY_STRINGS))
         .otherwise(F.split(stripped, WHITE_SPACE))
     )
 

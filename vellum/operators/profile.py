@@ -148,7 +148,7 @@ def tag_vocabulary(parsed: DataFrame) -> DataFrame:
 
 
 def _path_counts(batches):
-    """Per record: every element and attribute path below the root and how often it occurs."""
+    """Per batch of records, harvest day and element or attribute path: records holding it and its largest repeat."""
     import xml.etree.ElementTree as ET
     from collections import Counter
 
@@ -158,13 +158,10 @@ def _path_counts(batches):
         return name.rsplit("}", 1)[-1].rsplit(":", 1)[-1]
 
     for pdf in batches:
-        paths, counts = [], []
-        for xml in pdf["xml"]:
-            try:
-                root = ET.fromstring(xml)
-            except ET.ParseError:
-                continue
-            seen: Counter = Counter()
+        records, repeats = Counter(), Counter()
+        for day, xml in zip(pdf["harvest_day"], pdf["xml"]):
+            root = ET.fromstring(xml)
+            seen = Counter()
             stack = [(root, local(root.tag))]
             while stack:
                 el, path = stack.pop()
@@ -175,27 +172,52 @@ def _path_counts(batches):
                 for child in el:
                     if isinstance(child.tag, str):
                         stack.append((child, path + "/" + local(child.tag)))
-            paths.append(list(seen.keys()))
-            counts.append(list(seen.values()))
-        yield pd.DataFrame({"paths": paths, "counts": counts})
+            for path, count in seen.items():
+                records[day, path] += 1
+                repeats[day, path] = max(repeats[day, path], count)
+        keys = list(records)
+        yield pd.DataFrame({
+            "harvest_day": [day for day, _ in keys],
+            "path": [path for _, path in keys],
+            "records": [records[key] for key in keys],
+            "max_repeat": [repeats[key] for key in keys],
+        })
 
 
 def schema_profile(parsed: DataFrame) -> DataFrame:
-    """Each element and attribute path below record: records holding it and its largest repeat.
+    """Each element and attribute path below record: records holding it, its largest repeat and its first harvest day.
 
     Each task walks its records' element trees (a small per-record helper on
-    Arrow batches) and emits one (path, occurrences) entry per path of a
-    record; Spark then aggregates the paths across the corpus.
+    Arrow batches) and returns one row per path and day of a batch; Spark then
+    aggregates the paths across the corpus.  A record that Spark's parser
+    takes and the tree parser refuses fails the job rather than going uncounted.
     """
-    per_record = parsed.where(is_well_formed()).select("xml").mapInPandas(
-        _path_counts, "paths array<string>, counts array<bigint>"
+    per_batch = parsed.where(is_well_formed()).select("harvest_day", "xml").mapInPandas(
+        _path_counts, "harvest_day date, path string, records bigint, max_repeat bigint"
     )
-    entries = per_record.select(F.explode(F.arrays_zip("paths", "counts")).alias("e"))
-    return entries.groupBy(F.col("e.paths").alias("path")).agg(
-        F.count(F.lit(1)).alias("records"), F.max("e.counts").cast("long").alias("max_repeat")
+    return per_batch.groupBy("path").agg(
+        F.sum("records").alias("records"), F.max("max_repeat").alias("max_repeat"), F.min("harvest_day").alias("first_day")
     )
 
 
+def titled_sections(xml: Column, *words: str) -> list[Column]:
+    """For each lower-case word, how many body sections of a well-formed record have it in their title.
+
+    Sections count at any depth, each by the text of its own first title, and
+    letter case does not matter.  One XPath expression counts all words, so
+    the record is parsed once.
+    """
+    sections = "/*/*[local-name()='metadata']/*[local-name()='article']/*[local-name()='body']//*[local-name()='sec']"
+    counts = []
+    for word in words:
+        letters = "".join(sorted(set(word)))
+        title = f"translate(*[local-name()='title'][1], '{letters.upper()}', '{letters}')"
+        counts.append(f"count({sections}[contains({title}, '{word}')])")
+    joined = ", ' ', ".join(counts)
+    found = F.split(F.xpath_string(xml, F.lit(f"concat({joined}, '')")), " ")
+    return [F.get(found, i).cast("int") for i in range(len(words))]
+
+
 def nested_sections(xml: Column) -> Column:
     """Number of ``sec`` elements that have a ``sec`` ancestor."""
     tags = F.regexp_extract_all(markup(xml), F.lit(r"</?" + PREFIX + r"sec(?:\s[^>]*)?/?>"), 0)

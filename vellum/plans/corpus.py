@@ -299,7 +299,7 @@ def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element and attribute path below record, with records holding it and its largest repeat."""
-    return profile.schema_profile(parsed(spark, tables_dir))
+    return profile.schema_profile(parsed(spark, tables_dir)).drop("first_day")
 
 
 def harvest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,3 +442,46 @@ def stats_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def harvest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per harvest day: how many days after their datestamp its records arrived."""
     return profile.harvest_latency(parsed(spark, tables_dir))
+
+
+def experiment_conclusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body sections of every article record, at any depth, whose title speaks of experiments or conclusions."""
+    p = parsed(spark, tables_dir).where(is_article())
+    experiments, conclusions = profile.titled_sections(F.col("xml"), "experiment", "conclusion")
+    return p.select(
+        record_id(F.col("rec.header.identifier")).alias("id"),
+        experiments.alias("experiments"), conclusions.alias("conclusions"),
+    )
+
+
+def harvest_day_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day of the harvest: record files, empty ones, records, malformed ones, completion and rewrites.
+
+    Days without a directory have a row too, so a gap in the harvest shows.
+    ``rewritten`` counts record files modified after the day's completion marker.
+    """
+    day = F.try_to_date(F.nullif(F.regexp_extract("path", r"(?:^|/)" + DAY_DIR_REGEX + "/", 1), F.lit("")), "yyyy-MM-dd")
+    read = parsed(spark, tables_dir).groupBy(F.col("source_file").alias("path")).agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(~is_well_formed(), 1)).alias("malformed")
+    )
+    listed = table(spark, tables_dir, "harvest_files").groupBy("path").agg(F.max("modified").alias("modified"))
+    files = listed.withColumn("listed", F.lit(True)).join(read, "path", "full_outer").withColumn("harvest_day", day)
+    is_record = F.col("listed") & F.col("path").rlike(RECORD_FILE_REGEX)
+    markers = listed.where(F.col("path").rlike(r"(^|/)__COMPLETED__$")).groupBy(day.alias("harvest_day")).agg(
+        F.max("modified").alias("finished"), F.lit(True).alias("completed")
+    )
+    days = files.join(markers, "harvest_day", "left").groupBy("harvest_day").agg(
+        F.count(F.when(is_record, 1)).alias("files"),
+        F.count(F.when(is_record & F.col("records").isNull(), 1)).alias("empty_files"),
+        F.sum("records").alias("records"),
+        F.sum("malformed").alias("malformed"),
+        F.max("completed").alias("completed"),
+        F.count(F.when(is_record & (F.col("modified") > F.col("finished")), 1)).alias("rewritten"),
+    )
+    calendar = files.agg(F.min("harvest_day").alias("first"), F.max("harvest_day").alias("last")).where("first IS NOT NULL")
+    return calendar.select(F.explode(F.sequence("first", "last")).alias("harvest_day")).join(days, "harvest_day", "left").select(
+        "harvest_day",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("files", "empty_files", "records", "malformed")],
+        F.coalesce("completed", F.lit(False)).alias("completed"),
+        F.coalesce("rewritten", F.lit(0)).alias("rewritten"),
+    )
