@@ -60,7 +60,7 @@ def test_ingest_quarantine_and_scans(spark):
     assert len(figs) == 4
     bodies = harvest.xml_scan_elements(spark, root, "body").collect()
     assert sorted(r.text for r in bodies) == ["1 < 2", "2 < 2", "3 < 2", "3 < 2"]
-    merged = {r.harvest_day.day: (r.records, r.running_records) for r in harvest.daily_batch_merge(spark, root).collect()}
+    merged = {r.harvest_day.day: (r.records, r.running_records) for r in harvest.daily_batch_merge(spark, root, out + "-merged").collect()}
     assert merged == {1: (5, 5), 3: (2, 7)}
 
 

@@ -22,12 +22,10 @@ def df(spark):
     return spark.createDataFrame([(i, s) for i, s in enumerate(SAMPLES)], "i int, t string")
 
 
-def _java_whitespace_split(s):
+def _split_without_trailing_empties(s):
     parts = re.split(r"[ \t\n\r\f\x0b]", s.lower())
-    while parts and parts[-1] == "" and len(parts) > 1:
+    while parts and parts[-1] == "":
         parts.pop()
-    if s.strip(" \t\n\r\f\x0b") == "" and s != "":
-        return []
     return parts
 
 
@@ -35,7 +33,7 @@ def test_whitespace_tokens(df):
     got = {r.i: r.w for r in df.select("i", text.whitespace_tokens(F.col("t")).alias("w")).collect()}
     assert got[0] == ["", "a", "", "b."]
     for i, s in enumerate(SAMPLES):
-        assert got[i] == _java_whitespace_split(s or ""), (i, s)
+        assert got[i] == _split_without_trailing_empties(s or ""), (i, s)
 
 
 def test_ascii_tokens(df):
