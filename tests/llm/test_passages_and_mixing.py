@@ -101,7 +101,7 @@ def test_mix_of_nothing(spark):
 def test_encoding_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
-    odd = ["", " \n", "Don't WE'LL 'S", "ΑΣ ΟΔΟΣ", "é é ̈x", "İstanbul ſ K", "a<|endoftext|>b<|startoftext|>", "<|endoftext", "\x1c\x1da\x1f", "12½ ²³", "가각", "x\x00y", "a" * 3000, "the,%%% ###", "日本語 　 текст"]
+    odd = ["", " \n", "Don't WE'LL 'S", "ΑΣ ΟΔΟΣ", "é é ̈x", "İstanbul ſ K", "a<|endoftext|>b<|startoftext|>", "<|endoftext", "\x1c\x1da\x1f", "12½ ²³", "가각", "x\x00y", "a\u0558b!\u0558", "a" * 3000, "the,%%% ###", "日本語 　 текст"]
     pick = random.Random(6)
     texts = odd + ["".join(pick.choice("abcdeinorst ,.'ABCÉß\n") for _ in range(2000)) for _ in range(20)]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate([*texts, None])], "doc_id long, text string, ids long")

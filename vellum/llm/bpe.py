@@ -44,6 +44,14 @@ def byte_signs() -> list[str]:
     return [chr(b if b in printable else next(other)) for b in range(256)]
 
 
+def words_of(run: str) -> list[str]:
+    """The words of a run; code points that Python's Unicode tables don't assign yet are signs, neither letters nor digits."""
+    if run.isascii():
+        return PARTS.findall(run)
+    assigned = "".join("\ue000" if unicodedata.category(c) == "Cn" else c for c in run)
+    return [run[slice(*word.span())] for word in PARTS.finditer(assigned)]
+
+
 class Encoder:
     """Encodes batches of texts; ids are little-endian unsigned 32-bit integers."""
 
@@ -103,7 +111,7 @@ class Encoder:
         for run in runs:
             normal = run if run.isascii() else unicodedata.normalize("NFC", run)
             normal = normal.lower() if "Σ" not in normal else "".join(map(str.lower, normal))
-            words[run] = [normal.encode()] if normal.isascii() and normal.isalpha() else [w.encode() for w in PARTS.findall(normal)]
+            words[run] = [normal.encode()] if normal.isascii() and normal.isalpha() else [w.encode() for w in words_of(normal)]
         by_length = defaultdict(list)
         for word in {w for found in words.values() for w in found}:
             by_length[len(word)].append(word)
