@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encodes every text: ``doc_id``, ``n_tokens`` and ``ids``, little-endian unsigned 32-bit integers."""
-    return bpe.encoded(docs, vocabulary("word_bpe_49k.json"))
+    """Encodes every text and decodes it again: ``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded``."""
+    return bpe.encoded(docs, vocabulary("word_bpe_49k.json"), decode=True)
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 import random
 
 import corpus_pipeline
+from vellum.llm import bpe
+from vellum.llm.queries import vocabulary
 from vellum.llm.texts import stored
 
 from test_models import NORTH, sentence
@@ -30,6 +32,9 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
     assert not any(2000 <= k < 3000 for k in ids[0]) and len(ids[0]) > 420
     assert not any(1000 <= k < 2000 for k in ids[1]) and 0 in ids[1]
     assert len(ids[1]) == len(ids[2]) and len(ids[3]) == len(ids[4])
+    encoder = bpe.encoder(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read())
+    for r in docs.collect():
+        assert r.decoded == encoder.decode(r.ids) and bool(r.decoded) == (r.n_tokens > 0)
     assert corpus_pipeline.run(spark, scratch).count() == len(ids[4])
 
 
