@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from vellum.llm import bpe
-from vellum.llm.queries import vocabulary
+from vellum.llm.queries import trusted_documents, vocabulary
 from vellum.llm.texts import stored
 
 from test_models import NORTH, sentence
@@ -38,6 +38,12 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == len(ids[4])
 
 
+def test_toxic_documents_are_not_trusted(spark, scratch):
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 0, 1), (5, 1, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    assert [r.doc_id for r in trusted_documents(spark, scratch).collect()] == [1]
+
+
 def test_nothing_comes_of_nothing(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

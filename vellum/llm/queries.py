@@ -59,8 +59,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents labelled as being of good quality, whatever their tone."""
-    return table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    """Documents labelled as being of good quality and not toxic."""
+    return table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
