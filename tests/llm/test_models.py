@@ -110,6 +110,19 @@ def test_personal_data(spark):
     assert personal_data.masked(docs.where("false")).collect() == []
 
 
+def test_personal_data_of_many_tokens(spark):
+    """The addresses and numbers are made up for the test."""
+    pick = random.Random(7)
+    texts = []
+    for k in range(300):
+        some = [f"u.{k}@mail{k % 9}.example.com", valid_card(pick), f"+1 ({pick.randrange(200, 999)}) 555-{pick.randrange(1000, 9999)}"]
+        texts.append(f"{sentence(pick, SOUTH, 5)} {some[k % 3]} {sentence(pick, NORTH, 5)}")
+    texts += ["call 06 12 34 56 78 now", "write to user (at) example.com today", "rows 11 22 33 44 55 66 of it", "we met (at) noon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text = {r.doc_id: r.text for r in personal_data.masked(docs).collect()}
+    assert [text[k] for k in range(300, 304)] == ["call [PHONE] now", "write to [EMAIL] today", *texts[302:]]
+
+
 def test_page_languages_use_all_evidence(spark):
     pick = random.Random(4)
     known = spark.createDataFrame([(sentence(pick, p), lang) for _ in range(60) for p, lang in ((NORTH, "en"), (SOUTH, "es"))] + [("x", None)], "text string, lang string")

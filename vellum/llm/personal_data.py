@@ -1,7 +1,7 @@
 """Finding personal data: fixed patterns, and a semi-Markov conditional random field for other spellings.
 
 The patterns give the base spans, which always stay.  The random field looks at
-the parts of a text with digits or at-signs.  It scores whole candidate spans of
+the parts of a text with digits or at-signs, and at the words beside an at-sign that stands apart.  It scores whole candidate spans of
 up to :data:`LONGEST` tokens by their features and chooses boundaries and kinds jointly by dynamic programming.  It is
 trained on the base spans of a bounded sample, each also written in
 other usual ways, and adds spans that no pattern matches.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from vellum.llm.texts import pieces, short_batches
 
 KINDS = ("email", "ip", "card", "phone")
-#: A span has at most so many tokens.
-LONGEST = 4
+#: A span has at most so many tokens: the longest card number, written in pairs.
+LONGEST = 10
 #: So many documents with personal data, and so many lines of them, are used for training.
 SAMPLE_DOCS, SAMPLE_REGIONS = 2000, 600
 #: A span is added if the model gives it at least this probability.
@@ -35,7 +35,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be personal data in other spellings: digits, at-signs and written-out at-signs.
 MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
 TOKEN = re.compile(r"\S+")
+#: The next token on the same line.
+AFTER = re.compile(r"[ \t]+(\S+)")
 AT = re.compile(r"@|[(\[]at[)\]]")
+#: A whole e-mail address, its at-sign written in any way.
+ADDRESS = re.compile(rf"[\w.%+-]+[ \t]*(?:{AT.pattern})[ \t]*[\w-]+(?:\.[\w-]+)+")
 
 #: Numbers of other kinds, made up to teach the model what to leave alone.
 OTHER_NUMBERS = """2024-01-05 12:30
@@ -49,6 +53,8 @@ isbn 978-0-306-40615-7
 1200300 4500600
 12:30:45.123456
 100 200 300 400
+10 20 30 40 50 60
+12 15 18 21 24 27 30
 0.12345678 3.14159265"""
 
 #: (kind, start, end) in code points.
@@ -93,7 +99,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def regions(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that each hold a mark, as spans of tokens."""
+    """Runs of neighbouring tokens that each hold a mark or stand beside an at-sign set apart, as spans of tokens."""
     run: list[tuple[int, int]] = []
     last = 0
     while mark := MARK.search(text, last):
@@ -101,15 +107,32 @@ def regions(text: str) -> Iterator[list[tuple[int, int]]]:
         while start > last and not text[start - 1].isspace():
             start -= 1
         end = TOKEN.match(text, start).end()
-        if run and text[run[-1][1] : start].strip(" \t"):
+        found = [(start, end)]
+        if at := AT.search(text, start, end):
+            if at.start() == start and (before := _token_before(text, start)):
+                found.insert(0, before)
+            if at.end() == end and (after := AFTER.match(text, end)):
+                found.append(after.span(1))
+        if run and text[run[-1][1] : found[0][0]].strip(" \t"):
             yield run
             run = []
-        run.append((start, end))
+        run += [token for token in found if not run or token[0] >= run[-1][1]]
         last = end
     if run:
         yield run
 
 
+def _token_before(text: str, at: int) -> tuple[int, int] | None:
+    """The token before a place, on the same line."""
+    end = at
+    while end and text[end - 1] in " \t":
+        end -= 1
+    start = end
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return (start, end) if start < end < at else None
+
+
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     """A span without the quotes, brackets and punctuation around it."""
     while start < end and (text[start] in "\"'[{<=" or text[start] == "(" and ")" not in text[start:end]):
@@ -149,11 +172,19 @@ def features(span: str, tokens: int) -> list[int]:
         not span or not (span[0].isalnum() or span[0] in "+("),
         span[:1].isdigit() and min(len(g) for g in groups if g) == 1,
         re.match(r"[12][0-9]{3}-[01][0-9]|[0-3][0-9][.][01][0-9][.]", span) is not None,
+        at is not None and any(len(side.split()) > 1 for side in (span[: at.start()], span[at.end() :])),
+        span[:1] == "0",
+        n == 10 and span[:1] == "0" and [len(g) for g in groups] == [2] * 5,
+        tokens > 5,
+        len(groups) > 3 and max(map(len, groups)) <= 2,
+        span[:2] == "00" and 10 < n < 16,
+        [len(g) for g in groups if g] == [3, 3, 4],
+        at is not None and ADDRESS.fullmatch(span) is not None,
     ]
     return [k for k, value in enumerate(has) if value]
 
 
-FEATURES = 21
+FEATURES = 29
 #: (start token, end token, start, end, features)
 Candidate = tuple[int, int, int, int, list[int]]
 
@@ -222,18 +253,19 @@ def best(found: list[Candidate], weights: list[list[float]], n: int) -> list[tup
 def rewritten(kind: int, span: str) -> list[str]:
     """Other usual spellings of a span: at-signs written out, numbers with other separators or without the plus sign."""
     if kind == 0:
-        return [span.replace("@", "(at)"), span.replace("@", "[at]")]
+        return [span.replace("@", at) for at in ("(at)", "[at]", " (at) ", " [at] ")]
     digits = digits_of(span)
     if kind == 2:
         groups = [digits[k : k + 4] for k in range(0, len(digits), 4)]
         return [".".join(groups), "/".join(groups), "-".join(groups)]
     if kind == 3:
         ten = digits[-10:]
-        return [f"({ten[:3]}) {ten[3:6]}-{ten[6:]}", f"{ten[:3]}-{ten[3:6]}-{ten[6:]}", f"{ten[:3]}.{ten[3:6]}.{ten[6:]}", f"00{digits[:2]} {digits[2:5]} {digits[5:]}"]
+        pairs = [f"0{digits[-9:]}"[k : k + 2] for k in range(0, 10, 2)]
+        return [" ".join(pairs), ".".join(pairs), f"({ten[:3]}) {ten[3:6]}-{ten[6:]}", f"{ten[:3]}-{ten[3:6]}-{ten[6:]}", f"{ten[:3]}.{ten[3:6]}.{ten[6:]}", f"00{digits[:2]} {digits[2:5]} {digits[5:]}", f"00{digits[:2]} {' '.join([pairs[0][1:], *pairs[1:]])}"]
     return []
 
 
-def trained(texts: list[str], rounds: int = 12) -> list[list[float]]:
+def trained(texts: list[str], rounds: int = 20) -> list[list[float]]:
     """Weights by kind and feature that make the base spans of the texts, and their rewritings, most probable."""
     examples = []
     for text in [*OTHER_NUMBERS.splitlines() * 5, *texts]:
@@ -241,6 +273,8 @@ def trained(texts: list[str], rounds: int = 12) -> list[list[float]]:
         for tokens in regions(text):
             start, end = tokens[0][0], tokens[-1][1]
             inside = [s for s in base if s[1] < end and s[2] > start]
+            if not inside and ADDRESS.search(text, start, end):
+                continue  # an address in another spelling is no example of what to leave alone
             forms = [(text, tokens, inside)]
             if len(inside) == 1:
                 kind, a, b = inside[0]
