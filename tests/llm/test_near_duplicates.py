@@ -60,6 +60,12 @@ def test_one_document_of_each_group_stays(spark):
     assert {(r.doc_id, r.fingerprint) for r in kept.collect()} == {(3, "y"), (9, "z"), (None, "n")}
 
 
+def test_rows_that_share_a_key_are_judged_by_their_texts(spark):
+    rows = [(1, "the first text of them all"), (5, "the first text of them all"), (5, "another one that stands nowhere else")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).collect() == []

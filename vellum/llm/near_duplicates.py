@@ -57,16 +57,21 @@ def simhashes(texts: pa.Array, width: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``fingerprint`` (the 64 bits as a long) of every document; a null text counts as empty."""
+    """``key``, ``fingerprint`` (the 64 bits as a long) and ``text_hash`` of every document; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             prints = simhashes(piece.column("text"), width).view(np.int64)
-            yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(prints)], ["key", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(prints), piece.column("text_hash")], ["key", "fingerprint", "text_hash"])
 
     short_batches(docs.sparkSession)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "key long, fingerprint long").withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), text_hash(text).alias("text_hash"))
+    return rows.mapInArrow(run, "key long, fingerprint long, text_hash long").withColumnRenamed("key", key)
+
+
+def text_hash(text: str) -> Column:
+    """Tells apart the texts of rows with equal keys."""
+    return F.xxhash64(F.col(text).cast("string"))
 
 
 def shared_bytes(fingerprint: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -124,6 +129,11 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str
     give repeated rows; rows with a null key take part as the smallest key of their
     fingerprint does and keep their null key.  An empty table gives no rows.
     """
+    return _grouped(docs, width, distance, key, text).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, width: int, distance: int, key: str, text: str) -> DataFrame:
+    """The rows of :func:`near_duplicates` with the ``text_hash`` of each."""
     prints = stored(fingerprints(docs, width, key, text), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min(key).alias("item")).where("item IS NOT NULL")
     postings = classes.select(
@@ -147,11 +157,14 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str
 
     groups = components(meetings(postings).select("items").mapInArrow(run, "a long, b long"))
     roots = classes.join(groups, "item", "left").select("fingerprint", F.coalesce("component", "item").alias("component_id"))
-    return prints.join(roots, "fingerprint", "left").select(key, "fingerprint", "component_id")
+    return prints.join(roots, "fingerprint", "left").select(key, "fingerprint", "component_id", "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest key of each group, all columns as they were; rows with a null key stay."""
-    found = near_duplicates(docs, width, distance, key, text)
-    copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
-    return docs.join(copies, docs[key] == copies["_copy"], "left_anti")
+    """The documents with the smallest key of each group, all columns as they were; rows with a null key stay.
+
+    Rows with equal keys and different texts are judged each by its own text.
+    """
+    found = _grouped(docs, width, distance, key, text)
+    copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(copies, (docs[key] == copies["_copy"]) & (text_hash(text) == copies["_hash"]), "left_anti")
