@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vellum.llm import (
     bpe,
+    collocations,
     document_fingerprints,
     near_duplicates,
     page_language,
@@ -25,7 +26,9 @@ from vellum.llm import (
     quality,
     repeated_passages,
     source_mixing,
+    target_sampling,
     token_lengths,
+    vector_duplicates,
     vector_search,
 )
 from vellum.llm.texts import pieces, stored
@@ -92,6 +95,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def vector_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each vector to others of its label with a cosine of 0.98 or more, and the component that they form."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), least=30, longest=4, top=2000)
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of the documents that a resampling towards the texts of ``benchmark`` draws."""
+    return target_sampling.ranked(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=5)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document."""
     docs = table(spark, tables_dir, "documents")

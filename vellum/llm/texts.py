@@ -67,9 +67,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the number of words before it (with the total last)."""
-    word = ~_IS_WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the number of words before it (with the total last).
+
+    ``between`` tells for each of the 256 bytes whether it stands between words.
+    """
+    word = ~between[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
