@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -123,6 +124,21 @@ def test_personal_data_of_many_tokens(spark):
     assert [text[k] for k in range(300, 304)] == ["call [PHONE] now", "write to [EMAIL] today", *texts[302:]]
 
 
+def test_long_numbers_and_many_spans():
+    """The addresses and numbers are made up for the test."""
+    assert personal_data.base_spans("0" * 5000 + ".1.1.1") == [(1, 0, 5006)]
+    assert personal_data.base_spans("1.2.3.4.5.6.7.8 256.1.1.1 1.2.3") == [(1, 0, 7), (1, 8, 15)]
+    weights = personal_data.trained(["reach me at a.b@example.com", "host 10.0.0.1 is up"])
+
+    def seconds(text):
+        start = time.perf_counter()
+        personal_data.spans_of(text, weights)
+        return time.perf_counter() - start
+
+    for one, separator in (("7" * 4000, ""), ("10.1.2.3 " * 400, "")):
+        assert seconds(one * 10) < 40 * max(seconds(one), 0.005)
+
+
 def test_page_languages_use_all_evidence(spark):
     pick = random.Random(4)
     known = spark.createDataFrame([(sentence(pick, p), lang) for _ in range(60) for p, lang in ((NORTH, "en"), (SOUTH, "es"))] + [("x", None)], "text string, lang string")
@@ -140,6 +156,27 @@ def test_page_languages_use_all_evidence(spark):
     assert page_language.identified(pages, known.where("false")).where("lang IS NOT NULL").count() == 0
 
 
+def recall(vectors, rows):
+    """The share of the true 20 nearest among the answers."""
+    found = {}
+    for r in rows:
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query, answers in found.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(answers & set(np.argsort(-scores, kind="stable")[:20].tolist()))
+    return hits / (20 * len(found))
+
+
+def test_vector_search_of_unrelated_vectors_and_very_long_ones(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 64))
+    for longer in (1.0, 1e4, 1e20):
+        vectors[7] *= longer
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        assert recall(vectors, vector_search.nearest(table, table.where("vec_id % 20 = 0"), k=20).collect()) >= 0.9
+
+
 @pytest.mark.parametrize("spread", [0.0, 1.0])
 def test_vector_search_finds_nearly_all_neighbours(spark, spread):
     random_state = np.random.default_rng(5)

@@ -10,11 +10,13 @@ other usual ways, and adds spans that no pattern matches.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from math import exp, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ SAMPLE_DOCS, SAMPLE_REGIONS = 2000, 600
 SURE = 0.95
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match begins where a run of digits does and takes whole runs, so long numbers are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be personal data in other spellings: digits, at-signs and written-out at-signs.
@@ -88,7 +91,7 @@ def base_spans(text: str) -> list[Span]:
     """Matches of the patterns that pass their checks, by kind and then by start."""
     found = [(0, *span) for span in emails(text)] if "@" in text else []
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        if all(len(digits := part.lstrip("0")) < 4 and int(digits or 0) < 256 for part in m[0].split(".")):
             found.append((1, *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(number := digits_of(m[0])) <= 19 and luhn(number):
@@ -308,43 +311,68 @@ def trained(texts: list[str], rounds: int = 20) -> list[list[float]]:
 def added_spans(text: str, base: list[Span], weights: list[list[float]]) -> list[Span]:
     """Spans that the model finds and that touch no base span."""
     out = []
+    taken: list[tuple[int, int]] = []
+    for _, start, end in sorted(base, key=lambda s: s[1]):
+        if taken and start < taken[-1][1]:
+            start, end = taken[-1][0], max(taken.pop()[1], end)
+        taken.append((start, end))
+    ends = [end for _, end in taken]
+
+    def is_free(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)
+        return at == len(taken) or taken[at][0] >= end
+
     for tokens in regions(text):
-        free = [t for t in tokens if not any(a < t[1] and b > t[0] for _, a, b in base)]
+        free = [t for t in tokens if is_free(*t)]
         if not free or max(len(digits_of(text[free[0][0] : free[-1][1]])), 7 * bool(AT.search(text, free[0][0], free[-1][1]))) < 7:
             continue
         found = candidates(text, tokens)
         chance = None
         for at, kind in best(found, weights, len(tokens)):
             start, end = found[at][2:4]
-            if not any(a < end and b > start for _, a, b in base):
+            if is_free(start, end):
                 chance = chance or chances(found, weights, len(tokens))
                 if chance[at][kind] >= SURE:
                     out.append((kind, start, end))
     return out
 
 
+def learned(docs: DataFrame, text: str = "text") -> Broadcast:
+    """The model, trained on up to :data:`SAMPLE_DOCS` texts of ``docs`` and sent to every executor.
+
+    The texts with the smallest hashes are looked through, some thirty times as many as are used, so reruns agree and a task gives
+    only its share of them.  Without any personal data to learn from, only base spans are found.
+    """
+    mark = F.xxhash64(F.col(text).cast("string"))
+    looked_through = min(1.0, 32 * SAMPLE_DOCS / max(docs.count(), 1))
+    some = docs.where(mark <= F.lit(min(int((2 * looked_through - 1) * 2**63), 2**63 - 1))).select(F.col(text).cast("string").alias("text"), mark.alias("mark"))
+    marked = some.where(F.col("text").rlike("@|[0-9]{4}|[0-9][.][0-9]") & (F.length("text") < 20_000))
+    sample = marked.orderBy("mark", "text").limit(SAMPLE_DOCS).select("text").toArrow()
+    return docs.sparkSession.sparkContext.broadcast(trained(sample.column("text").to_pylist()))
+
+
+def spans_of(text: str | None, weights: list[list[float]]) -> list[tuple[int, int, int, bool]]:
+    """All spans of a text as kind, start, end and whether a pattern found it, in this order."""
+    if not text:
+        return []
+    base = base_spans(text)
+    return sorted([*((*s, True) for s in base), *((*s, False) for s in added_spans(text, base, weights))])
+
+
 def span_finder(docs: DataFrame, text: str = "text") -> Callable[[Column], Column]:
     """Trains on a bounded sample of ``docs`` and returns a function from a text column to its spans.
 
     The spans are an array of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``base``, ordered by kind as in
-    :data:`KINDS` and then by start.  A null or empty text has none.  The
-    sample is drawn by the hash of the text, so reruns agree.  Without any personal data to learn from, only base spans are found.
+    :data:`KINDS` and then by start.  A null or empty text has none.
     """
     short_batches(docs.sparkSession)
-    marked = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("@|[0-9]{4}|[0-9][.][0-9]"))
-    sample = marked.where(F.length("text") < 20_000).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).toArrow()
-    texts = sample.column("text").to_pylist()
-    weights = docs.sparkSession.sparkContext.broadcast(trained(texts))
+    weights = learned(docs, text)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, base: boolean>>")
     def spans(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
-        out = []
-        for value in _texts(column):
-            base = base_spans(value) if value else []
-            every = [(*s, True) for s in base] + [(*s, False) for s in (added_spans(value, base, weights.value) if value else [])]
-            out.append([{"kind": KINDS[k], "start": a, "end": b, "base": own} for k, a, b, own in sorted(every)])
-        return pa.array(out, kind)
+        found = (spans_of(value, weights.value) for value in _texts(column))
+        return pa.array([[{"kind": KINDS[k], "start": a, "end": b, "base": own} for k, a, b, own in row] for row in found], kind)
 
     return lambda column: spans.asNondeterministic()(column.cast("string"))
 
@@ -354,20 +382,19 @@ def masked(docs: DataFrame, text: str = "text") -> DataFrame:
 
     All columns stay; a null text stays null.  Where spans overlap, one mark stands for all of them.
     """
-    found = span_finder(docs, text)(docs[text])
+    short_batches(docs.sparkSession)
+    weights = learned(docs, text)
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def mask(column: pa.Array) -> pa.Array:
         done = []
-        for piece in pieces([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])]):
-            out = piece.column("text").to_pylist()
-            for row, own in enumerate(piece.column("spans").to_pylist()):
-                for start, end, kind in reversed(_joined(own or [])):
-                    out[row] = f"{out[row][:start]}[{kind.upper()}]{out[row][end:]}"
-            done.append(pa.array(out, pa.string()))
-        return pa.concat_arrays(done or [pa.array([], pa.string())])
+        for value in _texts(column):
+            for start, end, kind in reversed(_joined(spans_of(value, weights.value))):
+                value = f"{value[:start]}[{KINDS[kind].upper()}]{value[end:]}"
+            done.append(value)
+        return pa.array(done, pa.string())
 
-    return docs.withColumn(text, mask(docs[text].cast("string"), found))
+    return docs.withColumn(text, mask(docs[text].cast("string")))
 
 
 def _texts(column: pa.Array) -> Iterator[str | None]:
@@ -376,12 +403,12 @@ def _texts(column: pa.Array) -> Iterator[str | None]:
         yield from piece.column("text").to_pylist()
 
 
-def _joined(spans: list[dict]) -> list[tuple[int, int, str]]:
-    """Spans in order of start, overlapping ones as one."""
-    out: list[tuple[int, int, str]] = []
-    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if out and s["start"] < out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], s["end"]), out[-1][2])
+def _joined(spans: list[tuple[int, int, int, bool]]) -> list[tuple[int, int, int]]:
+    """Spans as start, end and kind in order of start, overlapping ones as one."""
+    out: list[tuple[int, int, int]] = []
+    for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end), out[-1][2])
         else:
-            out.append((s["start"], s["end"], s["kind"]))
+            out.append((start, end, kind))
     return out

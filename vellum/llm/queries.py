@@ -32,6 +32,7 @@ from vellum.llm import (
     vector_search,
 )
 from vellum.llm.texts import pieces, stored
+from vellum.operators.skew import salt_join_sides
 from vellum.session import table
 
 #: Sources of a mix take these weights in turn.
@@ -140,25 +141,26 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far a document's fingerprint follows an edit of its last third, against an unrelated document.
 
     The last third of each text is replaced by the beginning of the next document in
-    falling order of doc_id; the first follows the last.  ``near_count`` is
-    the number of documents whose fingerprint is within three bits, itself included.
+    falling order of doc_id; the first follows the last.  Documents without a doc_id come last, those that share one in
+    order of their texts.  ``near_count`` is the number of documents whose fingerprint is within three bits, itself included.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), "doc_id", "text")
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = [k / parts for k in range(1, parts + 1)]
-    ends = docs.agg(F.percentile_approx("doc_id", ranks, 100 * parts), F.max("doc_id")).first()
-    ends = np.unique([*(ends[0] or []), ends[1] or 0])  # the largest doc_id of every part
+    ends = docs.agg(F.percentile_approx("place", ranks, 100 * parts), F.max("place")).first()
+    ends = np.unique([*(ends[0] or []), ends[1] or 0])  # the largest place of every part
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sends each document to its part, and the first of a part also to the part before it."""
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            part = np.searchsorted(ends, ids)
-            first = np.flatnonzero(ends[part] == ids)
-            row = np.concatenate([np.arange(len(ids)), first])
+            places = batch.column("place").to_numpy()
+            part = np.searchsorted(ends, places)
+            first = np.flatnonzero(ends[part] == places)
+            row = np.concatenate([np.arange(len(places)), first])
             to = np.concatenate([part, (part[first] + 1) % len(ends)])
-            guest = np.arange(len(row)) >= len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(guest), *batch.take(pa.array(row)).columns], ["part", "guest", "doc_id", "text"])
+            guest = np.arange(len(row)) >= len(places)
+            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(guest), *batch.take(pa.array(row)).columns], ["part", "guest", *batch.schema.names])
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fingerprints rows in order; the last row of a batch waits for the next batch."""
@@ -179,12 +181,13 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
                 ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
             )
 
-    dealt = docs.mapInArrow(deal, "part long, guest boolean, doc_id long, text string")
-    ordered = dealt.repartition("part").sortWithinPartitions("part", "guest", F.desc("doc_id"))
+    dealt = docs.mapInArrow(deal, "part long, guest boolean, place long, doc_id long, text string")
+    ordered = dealt.repartition("part").sortWithinPartitions("part", "guest", F.desc("place"), "text")
     result = "doc_id long, n_chars long, edited_sha256 string, fingerprint long, edited_fingerprint long, near_edited double, near_next double"
     found = stored(ordered.mapInArrow(edit, result), "edited")
     near = document_fingerprints.within_radius(found, radius=3).select("fingerprint", F.col("near").alias("near_count"))
-    joined = found.join(near, "fingerprint")
+    found, near = salt_join_sides(found, near, ["fingerprint"], "doc_id", "fingerprint")
+    joined = found.join(near, ["fingerprint", "salt"])
     return joined.select(
         "doc_id", "n_chars", "edited_sha256", bits("fingerprint").alias("fingerprint"), bits("edited_fingerprint").alias("edited_fingerprint"),
         "near_edited", "near_next", "near_count",

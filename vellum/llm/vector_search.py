@@ -6,7 +6,8 @@ closer one that is kept already lies much nearer to it, so edges point in all di
 of the best vectors found so far; the shards' best are merged.
 
 The largest inner product is the nearest neighbour once each vector is given one more
-component that brings all to the same length.
+component that brings all to the same length.  A shard holds vectors of about one length (within a factor of two), so
+that this component never outweighs the others.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from vellum.llm.texts import stored
 
 #: Edges of a vector, width of the beam in building and in searching, and how much nearer a kept neighbour must be to replace another.
-DEGREE, BUILD_BEAM, SEARCH_BEAM, RELAXED = 32, 64, 128, 1.2
+DEGREE, BUILD_BEAM, SEARCH_BEAM, RELAXED = 48, 96, 192, 1.2
 #: Vectors in a shard, about, and queries that search it at once.
-SHARD, BLOCK = 8192, 256
+SHARD, BLOCK = 2048, 256
 
 
 def search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +50,8 @@ def search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarra
         trail.append(step)
         near = edges[node]
         fresh = (near >= 0) & ~seen[rows[:, None], near]
-        seen[rows[:, None], near] |= near >= 0
+        row, place = np.nonzero(fresh)
+        seen[rows[row], near[row, place]] = True
         gap = squares[near] - 2 * np.matmul(points[near], queries[rows, :, None])[:, :, 0]
         gap[~fresh] = np.inf
         every = np.concatenate([far[rows], gap], axis=1)
@@ -137,14 +139,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         return rows.where(usable("v") & F.col("id").isNotNull()).distinct()
 
     ranked = taking_part(vectors).withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("n") <= k + 1)
-    classes = stored(ranked.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
-    size, longest = classes.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
-    shards = -(-size // SHARD) or 1
+    grouped = ranked.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    classes = stored(grouped.withColumn("top", F.array_max(F.transform("v", F.abs))), "vectors")
+    # The power of two below each length; the largest component is taken out first, so that no square is out of range.
+    length = F.log2("top") + F.log2(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / F.col("top")) ** 2)) / 2
+    classes = classes.withColumn("length", F.floor(length))
+    plan = classes.groupBy("length").agg(F.ceil(F.count("*") / SHARD).alias("parts"))  # a row for each power of two at most
+    plan = plan.withColumn("before", F.sum("parts").over(Window.orderBy("length")) - F.col("parts"))
+    shards = plan.agg(F.sum("parts")).first()[0] or 1
 
     def build(table: pa.Table) -> pa.Table:
         vectors = _matrix(table.column("v"))
-        rest = np.sqrt(np.maximum(longest - (vectors**2).sum(axis=1), 0))
-        edges, start = graph(np.column_stack([vectors, rest]).astype(np.float32))
+        edges, start = graph(_of_one_length(vectors))
         ids = table.column("ids").combine_chunks()
         return pa.table(
             {
@@ -156,7 +162,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
             }
         )
 
-    dealt = classes.withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int"))
+    dealt = classes.join(F.broadcast(plan), "length").withColumn("shard", (F.col("before") + F.pmod(F.xxhash64("v"), F.col("parts"))).cast("int"))
     index = stored(dealt.groupBy("shard").applyInArrow(build, "shard int, start int, vectors binary, edges binary, ids array<array<bigint>>"), "index")
 
     asked = taking_part(queries).select(F.col("id").alias("query"), F.col("v").alias("asked"))
@@ -168,7 +174,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield _answers(*(batch.column(c)[row] for c in ("asked", "vectors", "edges", "start", "ids")), longest, k)
+                yield _answers(*(batch.column(c)[row] for c in ("asked", "vectors", "edges", "start", "ids")), k)
 
     found = visits.select("asked", "vectors", "edges", "start", "ids").mapInArrow(walk, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -182,14 +188,21 @@ def _matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _answers(asked, vectors, edges, start, ids, longest: float, k: int) -> pa.RecordBatch:
+def _of_one_length(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, scaled alike, with one more component that brings all to length one."""
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled**2).sum(axis=1)
+    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+
+
+def _answers(asked, vectors, edges, start, ids, k: int) -> pa.RecordBatch:
     """The best answers of one shard to one block of queries, with exact scores."""
     own, queries = asked.values.field("query").to_numpy(), _matrix(asked.values.field("asked"))
     vectors = np.frombuffer(vectors.as_buffer(), np.float64).reshape(-1, queries.shape[1])
     edges = np.frombuffer(edges.as_buffer(), "<i4").reshape(len(vectors), -1)
-    rest = np.sqrt(np.maximum(longest - (vectors**2).sum(axis=1), 0))
-    points = np.column_stack([vectors, rest]).astype(np.float32)
-    near, _ = search(points, edges, start.as_py(), np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32), SEARCH_BEAM)
+    towards = queries / np.abs(queries).max(axis=1, keepdims=True)  # the length of a query changes no order
+    towards = np.column_stack([towards, np.zeros(len(queries))]).astype(np.float32)
+    near, _ = search(_of_one_length(vectors), edges, start.as_py(), towards, SEARCH_BEAM)
     scores = np.where(near >= 0, (vectors[near] * queries[:, None]).sum(axis=2), -np.inf)
     members = ids.as_py()
     out = []
