@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vellum.llm.texts import pieces, short_batches, stored
 
 #: Bytes of text in a block, about.
-BLOCK = 16 << 20
+BLOCK = 4 << 20
 #: Up to so many frequent groups are sent to every executor to pick their occurrences; more are joined by shuffling.
 SENT = 1 << 20
 
