@@ -274,6 +274,11 @@ def merge_batch(state: DataFrame | None, batch_records: DataFrame) -> DataFrame:
     return _winners(state.unionByName(incoming))
 
 
+def day_winners(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The winning version, article or deletion, of every id in every harvest day."""
+    return _winners(versioned_records(records, columns=columns), "id", "harvest_day")
+
+
 def store_batch(records: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Merges harvest records into the stored versions at ``path``.
 
@@ -282,8 +287,7 @@ def store_batch(records: DataFrame, path: str, columns: list[str] | None = None)
     rewrite of the table, and storing it again changes nothing that
     ``stored_articles`` returns.
     """
-    versions = versioned_records(records, columns=columns)
-    _winners(versions, "id", "harvest_day").write.mode("append").parquet(path)
+    day_winners(records, columns).write.mode("append").parquet(path)
 
 
 def stored_articles(spark: SparkSession, path: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from vellum.functions.text import ascii_tokens, remove_stop_words
 from vellum.operators import features as feat
+from vellum.operators import pair_store
 from vellum.operators import similarity as sim
 from vellum.operators.skew import salt_join_sides
-from vellum.plans.corpus import latest
+from vellum.plans.corpus import latest, records
 from vellum.sinks.tables import save_table
 from vellum.session import cut_lineage, work_dir
 
@@ -99,6 +100,19 @@ def similarity_join(
     return sim.lsh_join(signed, threshold, band_size=band_size)
 
 
+def similar_pairs_refresh(
+    spark: SparkSession, tables_dir: str, store: str | None = None, num_features: int = feat.SIMILARITY_FEATURES, threshold: float = 0.5
+) -> DataFrame:
+    """Merges the harvest into stored similar pairs day by day and returns the pairs of the current articles.
+
+    ``store`` is a folder that later harvests are merged into by further calls; without one the pairs go to a new
+    scratch folder.  Revised and deleted articles lose their old pairs, and merging a day again changes nothing.
+    """
+    store = store or work_dir(spark, "similar-pairs")
+    pair_store.merge_days(records(spark, tables_dir), store, num_features, threshold=threshold)
+    return pair_store.similar_pairs(spark, store, threshold)
+
+
 def similar_pairs_ranked(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Similar pairs ranked from most to least similar, with similarity in percent, optionally the top k."""
     return sim.ranked_pairs(similarity_join(spark, tables_dir), k)
@@ -158,7 +172,6 @@ def new_article_neighbors(
     that day and saved; the saved model hashes the new ones.  ``model_path`` is
     where it is saved (by default a new scratch folder).
     """
-    from vellum.plans.corpus import records
     from vellum.operators.articles import latest_articles
     from vellum.sources.harvest import harvest_day
 
