@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from conftest import data_dir
 from vellum.operators import profile
 from vellum.plans import harvest
+from vellum.sinks.xml import write_records_xml
 from vellum.sources.harvest import parse_records, read_records_table
 from vellum.streaming import harvest_stream
 
@@ -155,3 +156,26 @@ def test_stream_takes_late_files_and_only_committed_output(spark):
         target.write(source.read())
     assert sorted(r.id for r in harvest.read_articles(spark, out).collect()) == [1, 2, 3]
     assert harvest.read_quarantine(spark, out).collect() == []
+
+
+def test_union_by_name_keeps_every_record(spark):
+    """Also those after a malformed one, with fields and kinds of values that only some files have."""
+    late = "<record><header><identifier>x4</identifier></header><extra>1.5</extra></record>"
+    files = FILES | {"2016/2016-01-03_2016-01-04/records00001.xml.gz": [TRUNCATED, late, ENTITY, GOOD.format(i=5)]}
+    stacked = harvest.union_by_name(spark, _tree(files))
+    rows = stacked.selectExpr("source_file", "header.identifier AS i", "extra", "_corrupt_record AS bad").collect()
+    assert Counter(r.source_file for r in rows) == {path: len(records) for path, records in files.items()}
+    assert sorted(r.i for r in rows if not r.bad) == ["1", "2", "3", "3", "5", "9", "x4"]
+    assert Counter(r.bad for r in rows if r.bad) == {TRUNCATED: 2, ENTITY: 2}
+    assert [r.extra for r in rows if r.i == "x4"] == [1.5]
+
+
+def test_written_xml_files_hold_the_same_records(spark):
+    records = [GOOD.format(i=k) + ("\n" if k % 3 else "") for k in range(25)] + [DELETED, GOOD.format(i=1)]
+    out = os.path.join(tempfile.mkdtemp(prefix="run-xml-"), "out")
+    write_records_xml(spark.createDataFrame([(x,) for x in records], "xml string"), out, records_per_file=10)
+    files = [os.path.join(out, name) for name in os.listdir(out) if name.endswith(".gz")]
+    assert len(files) == 3
+    roots = [ET.fromstring(gzip.open(path, "rt", encoding="utf-8").read()) for path in files]
+    assert {root.tag for root in roots} == {"records"}
+    assert Counter(ET.tostring(r).strip() for root in roots for r in root) == Counter(ET.tostring(ET.fromstring(x)) for x in records)
