@@ -26,8 +26,8 @@ def expected_rest(rows, width):
     return out
 
 
-@pytest.mark.parametrize("unit_bytes", [200, 1 << 20])
-def test_repeated_passages_match_brute_force(spark, unit_bytes):
+@pytest.mark.parametrize("unit_bytes, shard_bytes", [(200, 1 << 20), (1 << 20, 1 << 20), (2000, 8)])
+def test_repeated_passages_match_brute_force(spark, unit_bytes, shard_bytes):
     pick = random.Random(2)
     passages = [" ".join(f"p{pick.randrange(60)}" for _ in range(n)) for n in (4, 5, 6, 30)]
     rows = [(0, None), (1, ""), (2, "\x1c \x0b é "), (3, "r " * 40), (4, "r r r r r r"), (5, passages[3] * 300)]
@@ -35,10 +35,19 @@ def test_repeated_passages_match_brute_force(spark, unit_bytes):
         own = [" ".join(f"w{pick.randrange(30)}" for _ in range(pick.randrange(12))) for _ in range(3)]
         rows.append((k * 17 % 211 + 6, f"{own[0]}\n{pick.choice(passages)} {own[1]}\t{pick.choice(passages)} {own[2]}"))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, unit string")
-    found = repeated_passages.without_repeats(docs, width=5, unit_bytes=unit_bytes).collect()
+    found = repeated_passages.without_repeats(docs, width=5, unit_bytes=unit_bytes, shard_bytes=shard_bytes).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected_rest(rows, 5)
 
 
+def test_long_regular_words_are_told_apart(spark):
+    """Two words of 2048 letters, each the other with a and b swapped, in the order of the Thue-Morse sequence."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"x {one} y"), (2, f"x {other} y"), (3, f"x {one} y")], "doc_id long, text string")
+    found = repeated_passages.without_repeats(docs, width=3).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 3}
+
+
 def test_passages_of_rows_without_key_and_of_an_empty_table(spark):
     rows = [(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
