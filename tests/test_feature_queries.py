@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from math import log
+from math import ceil, log
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,3 +118,50 @@ def test_points_belong_to_the_nearest_centre(spark):
     last = points.lloyd_kmeans(spark, data_dir("sf0.001"))
     assert [int(line[0]) for line in lines] == [0, 1, 2] and all(len(line) == 3 and float(line[1]) == float(line[1]) for line in lines)
     assert last.count() > 0
+
+
+def test_estimates_stay_within_their_errors(spark, rows):
+    folder = data_dir(SCALE)
+    names = {None: set()}
+    for r in rows:
+        own = names.setdefault(r["harvest_day"][:7] + "-01", set())
+        own.update(r["authors"] or [])
+        names[None].update(r["authors"] or [])
+    found = {r.month and str(r.month): r.authors for r in corpus.approx_distinct_authors(spark, folder).collect()}
+    assert set(found) == set(names)
+    for month, own in names.items():
+        assert abs(found[month] - len(own)) <= (0.05 * len(own) if len(own) >= 100 else 0)
+    lengths = sorted(len(r["body"]) for r in rows if r["body"] is not None)
+    quantiles = {r.q: r.value for r in corpus.approx_body_length_quantiles(spark, folder).collect()}
+    assert set(quantiles) == {0.5, 0.9, 0.99}
+    for q, value in quantiles.items():
+        ranks = [k for k, n in enumerate(lengths, 1) if n == value]
+        assert min(abs(k - ceil(q * len(lengths))) for k in ranks) <= 0.01 * len(lengths)
+
+
+def test_recall_counts_the_pairs_of_both_joins(spark):
+    folder = data_dir(SCALE)
+
+    def pairs(df):
+        return {(r.id1, r.id2) for r in df.where("id1 < id2").select("id1", "id2").collect()}
+
+    true = pairs(similarity.exact_jaccard_pairs(spark, folder, num_features=4096))
+    hashed = pairs(similarity.similarity_join(spark, folder, num_features=4096))
+    found = similarity.lsh_pair_recall(spark, folder, num_features=4096).first()
+    assert true and hashed <= true
+    assert (found.true_pairs, found.found_pairs, found["both"]) == (len(true), len(hashed), len(hashed))
+    assert found.recall == pytest.approx(len(hashed) / len(true)) and found.precision == (1 if hashed else None)
+
+
+def test_neighbours_of_new_articles_are_known_ones(spark, rows):
+    day = Counter(r["harvest_day"] for r in rows if r["harvest_day"] > "2016-06").most_common(1)[0][0]
+    found = {}
+    for r in similarity.new_article_neighbors(spark, data_dir(SCALE), day=day, k=3, num_features=64).orderBy("new_id", "rank").collect():
+        found.setdefault(r.new_id, []).append((r.rank, r.jaccard_distance, r.known_id))
+    new = {r["id"] for r in rows if r["harvest_day"] == day}
+    known = {r["id"] for r in rows if r["harvest_day"] < day}
+    assert found and set(found) <= new
+    for article, near in found.items():
+        assert [rank for rank, _, _ in near] == list(range(1, len(near) + 1)) and len(near) <= 3
+        assert [n[1:] for n in near] == sorted(n[1:] for n in near)
+        assert {k for *_, k in near} <= known - {article}
