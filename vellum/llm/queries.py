@@ -185,7 +185,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered = dealt.repartition("part").sortWithinPartitions("part", "guest", F.desc("place"), "text")
     result = "doc_id long, n_chars long, edited_sha256 string, fingerprint long, edited_fingerprint long, near_edited double, near_next double"
     found = stored(ordered.mapInArrow(edit, result), "edited")
-    near = document_fingerprints.within_radius(found, radius=3).select("fingerprint", F.col("near").alias("near_count"))
+    near = stored(document_fingerprints.within_radius(found, radius=3).select("fingerprint", F.col("near").alias("near_count")), "near")
     found, near = salt_join_sides(found, near, ["fingerprint"], "doc_id", "fingerprint")
     joined = found.join(near, ["fingerprint", "salt"])
     return joined.select(
