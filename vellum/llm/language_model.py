@@ -30,15 +30,19 @@ def byte_classes() -> np.ndarray:
     return classes
 
 
-def runs(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The number of every run of ``order`` bytes within one text, and for each text how many runs come before it."""
+def runs(texts: pa.Array, order: int = ORDER, classes: np.ndarray | None = None, base: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """The number of every run of ``order`` bytes within one text, and for each text how many runs come before it.
+
+    ``classes`` gives the class, below ``base``, of each of the 256 bytes.
+    """
+    kind = np.int32 if base**order < 1 << 31 else np.int64
     data, offsets = utf8(texts)
     if len(data) < order:
-        return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    classes = byte_classes()[data]
-    codes = np.zeros(len(data) - order + 1, np.int32)
+        return np.zeros(0, kind), np.zeros(len(offsets), np.int64)
+    classes = (byte_classes() if classes is None else classes)[data]
+    codes = np.zeros(len(data) - order + 1, kind)
     for k in range(order):
-        codes *= CLASSES
+        codes *= base
         codes += classes[k : k + len(codes)]
     lengths = np.diff(offsets)
     text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
@@ -61,6 +65,14 @@ def run_counts(texts: DataFrame, group: str = "group", order: int = ORDER) -> Da
     return rows.mapInArrow(count, "group string, run int, n long").groupBy("group", "run").agg(F.sum("n").alias("n"))
 
 
+def discounts(rare: list[int]) -> np.ndarray:
+    """What to take from the counts 0, 1, 2 and above, by how many runs were seen once, twice, three and four times."""
+    once, twice, thrice, fourth = (max(int(k), 1) for k in rare)
+    share = once / (once + 2 * twice)
+    taken = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * fourth / thrice]
+    return np.clip(taken, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
+
+
 def probabilities(counts: np.ndarray) -> np.ndarray:
     """Probability of the last class of each run after the others; ``counts`` has one axis for each position.
 
@@ -69,18 +81,8 @@ def probabilities(counts: np.ndarray) -> np.ndarray:
     many different contexts a run occurs.
     """
     lower = probabilities(np.count_nonzero(counts, axis=0)) if counts.ndim > 1 else 1 / len(counts)
-    once, twice, thrice, fourth = (max(int(np.count_nonzero(counts == k)), 1) for k in range(1, 5))
-    share = once / (once + 2 * twice)
-    discounts = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * fourth / thrice]
-    discounts = np.clip(discounts, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
-    left = counts - discounts[np.minimum(counts, 3)]
+    taken = discounts([np.count_nonzero(counts == k) for k in range(1, 5)])
+    left = counts - taken[np.minimum(counts, 3)]
     total = counts.sum(axis=-1, keepdims=True)
     freed = total - left.sum(axis=-1, keepdims=True)
     return np.where(total > 0, left + freed * lower, lower) / np.maximum(total, 1)
-
-
-def log_probabilities(table: pa.Table, order: int = ORDER) -> np.ndarray:
-    """Log probabilities by run, from a table of ``run`` and ``n``."""
-    counts = np.zeros(CLASSES**order, np.int64)
-    counts[table.column("run").to_numpy()] = table.column("n").to_numpy()
-    return np.log(probabilities(counts.reshape((CLASSES,) * order))).astype(np.float32).ravel()

@@ -7,71 +7,53 @@ its language, held out of the fit, reach.  Far above lies text unlike language,
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.language_model import log_probabilities, run_counts, runs
-from vellum.llm.texts import pieces, short_batches, stored
+from vellum.llm.run_model import RunModel
+from vellum.llm.texts import short_batches, stored
 
-#: At most so many trusted documents are used; their keys are sent to every executor.
-TRUSTED = 1_000_000
-#: A language with fewer held-out documents takes the thresholds of all languages together.
-ENOUGH = 30
+#: The thresholds of all languages together count as much as so many held-out documents of a language's own.
+SHARED = 10
 #: Short texts vary more, so each is judged as if so many characters of usual text followed it.
 USUAL = 200
 
 
-def surprise(shared: Broadcast, docs: DataFrame) -> Column:
-    """Adds up a text's negative log probability by a model: a struct of ``runs`` scored and their ``total``."""
-
-    @F.arrow_udf("struct<runs: long, total: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        scored = [np.zeros((0, 2))]
-        for piece in pieces([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            codes, bounds = runs(piece.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[codes], dtype=np.float64)])[bounds]
-            scored.append(np.stack([np.diff(bounds), -np.diff(sums)], axis=1))
-        found = np.concatenate(scored)
-        return pa.StructArray.from_arrays([pa.array(found[:, 0].astype(np.int64)), pa.array(found[:, 1])], ["runs", "total"])
-
-    return score.asNondeterministic()(docs["text"].cast("string"))
-
-
 def judged(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high: float = 0.995) -> DataFrame:
     """Adds ``_verdict`` to every document: a struct of ``perplexity``, ``lowest``, ``highest`` and ``keep``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``, ``trusted`` the ``doc_id`` of clean documents among
     them; four fifths are fitted, the rest gives the quantiles ``low`` and ``high`` by language.  A null
-    language is one of its own.  Texts of under four bytes (null and empty ones too) have no perplexity and
+    language is one of its own.  Texts of under five bytes (null and empty ones too) have no perplexity and
     are kept, and so is everything where nothing is trusted.  An empty table gives no rows.
     """
     short_batches(docs.sparkSession)
-    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED)
-    clean = docs.select("doc_id", "lang", "text").join(F.broadcast(known), "doc_id", "left_semi")
+    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    clean = docs.select("doc_id", "lang", F.col("text").cast("string").alias("text")).join(known, "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    counts = run_counts(clean.where(~held_out).withColumn("group", F.lit("clean"))).select("run", "n")
-    # One number for each possible run of classes.
-    model = docs.sparkSession.sparkContext.broadcast(log_probabilities(counts.toArrow()))
+    model = RunModel(clean.where(~held_out))
 
-    told = clean.where(held_out)
-    told = stored(told.select("lang", surprise(model, told).alias("s")), "held-out").where("s.runs > 0")
-    usual = told.agg(F.sum("s.total") / F.sum("s.runs")).first()[0]
-    level = (F.col("s.total") + USUAL * F.lit(usual)) / (F.col("s.runs") + USUAL)
+    told = stored(model.surprise(stored(clean.where(held_out), "held-out"), "text").select("lang", "runs", "total"), "told").where("runs > 0")
+    usual = told.agg(F.sum("total") / F.sum("runs")).first()[0]
+    level = (F.col("total") + USUAL * F.lit(usual)) / (F.col("runs") + USUAL)
     quantiles = [F.percentile_approx("level", q, 10_000).alias(name) for q, name in ((low, "lowest"), (high, "highest"))]
     levels = told.select("lang", level.alias("level"))
     overall = levels.agg(*quantiles).first()
-    own = levels.groupBy(F.col("lang").alias("_lang")).agg(*quantiles, F.count("*").alias("n")).where(F.col("n") >= ENOUGH)
-
-    scored = docs.withColumn("_s", surprise(model, docs)).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    lowest, highest = (F.coalesce(name, F.lit(overall[name])) for name in ("lowest", "highest"))
-    level = (F.col("_s.total") + USUAL * F.lit(usual)) / (F.col("_s.runs") + USUAL)
-    keep = F.coalesce((F.col("_s.runs") == 0) | level.between(lowest, highest), F.lit(True))
-    perplexity = F.when(F.col("_s.runs") > 0, F.exp(F.col("_s.total") / F.col("_s.runs")))
+    own = levels.groupBy(F.col("lang").alias("_lang")).agg(*quantiles, F.count("*").alias("n"))
+
+    # Columns go by their position, as extra ones may have any name.
+    names = [f"c{k}" for k in range(len(docs.columns))]
+    text, lang = (names[docs.columns.index(c)] for c in ("text", "lang"))
+    scored = model.surprise(docs.select(*[docs[c].alias(name) for c, name in zip(docs.columns, names)]), text)
+    scored = scored.join(own, F.col(lang).eqNullSafe(F.col("_lang")), "left")
+    n = F.coalesce("n", F.lit(0))
+    lowest, highest = (
+        (n * F.coalesce(name, F.lit(0.0)) + SHARED * F.lit(overall[name])) / (n + SHARED) for name in ("lowest", "highest")
+    )
+    keep = F.coalesce((F.col("runs") == 0) | level.between(lowest, highest), F.lit(True))
+    perplexity = F.when(F.col("runs") > 0, F.exp(F.col("total") / F.col("runs")))
     verdict = F.struct(perplexity.alias("perplexity"), F.exp(lowest).alias("lowest"), F.exp(highest).alias("highest"), keep.alias("keep"))
-    return scored.select(*[docs[c] for c in docs.columns], verdict.alias("_verdict"))
+    return scored.select(*[F.col(name).alias(c) for c, name in zip(docs.columns, names)], verdict.alias("_verdict"))
 
 
 def clean_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
