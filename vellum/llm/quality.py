@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from vellum.llm.run_model import RunModel
 from vellum.llm.texts import short_batches, stored
 
+#: Up to so many trusted keys (about 50 MB) go to every task; with more, the texts are shuffled to meet them.
+FEW_KEYS = 2_000_000
 #: The thresholds of all languages together count as much as so many held-out documents of a language's own.
 SHARED = 10
 #: Short texts vary more, so each is judged as if so many characters of usual text followed it.
@@ -29,6 +31,7 @@ def judged(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high: float
     """
     short_batches(docs.sparkSession)
     known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    known = F.broadcast(known) if known.count() <= FEW_KEYS else known
     clean = docs.select("doc_id", "lang", F.col("text").cast("string").alias("text")).join(known, "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = RunModel(clean.where(~held_out))
