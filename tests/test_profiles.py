@@ -4,6 +4,7 @@ import re
 import statistics
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,11 @@ def test_corpus_statistics_report(spark, rows):
     assert got == want
     hist = {r.bin: r.n for r in corpus.hist_authors(spark, data_dir(SCALE)).collect()}
     assert hist == {b: want[("authors", b)][2] for b in range(10)}
+
+
+def test_best_pairs_of_a_block_compared_in_stripes(monkeypatch):
+    monkeypatch.setattr(clusters, "STRIPE", 3)
+    vectors = [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [1.0, 0.0], [2.0, 0.0], [1.0, 3.0], [3.0, 1.0]]
+    block = pd.DataFrame({"prediction": 0, "id": range(7), "vec": vectors, "block": 0, "b1": 0, "b2": 0})
+    best = clusters._block_pair_top(4)(block)
+    assert list(zip(best["id1"], best["id2"])) == [(0, 3), (0, 4), (3, 4), (0, 6)]
