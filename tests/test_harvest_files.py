@@ -179,3 +179,12 @@ def test_written_xml_files_hold_the_same_records(spark):
     roots = [ET.fromstring(gzip.open(path, "rt", encoding="utf-8").read()) for path in files]
     assert {root.tag for root in roots} == {"records"}
     assert Counter(ET.tostring(r).strip() for root in roots for r in root) == Counter(ET.tostring(ET.fromstring(x)) for x in records)
+
+
+def test_daily_counts_keep_their_state_in_few_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ck = (tempfile.mkdtemp(prefix="run-stream-") for _ in range(2))
+    harvest_stream.start_daily_counts(spark, _tree(FILES), out, ck).awaitTermination()
+    partitions = [name for name in os.listdir(f"{ck}/state/0") if name.isdigit()]
+    assert len(partitions) == harvest_stream.STATE_PARTITIONS < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

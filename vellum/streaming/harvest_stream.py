@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vellum.sources.harvest import RECORD_FILE_GLOB, harvest_day, parse_records, split_records
 
+#: Partitions of the running counts, which hold one entry per harvest day.
+STATE_PARTITIONS = 4
+
 
 def stream_records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming (source_file, xml) of the record files arriving below ``root``."""
@@ -72,10 +75,17 @@ def start_daily_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
-    return (
-        counts.writeStream.outputMode("update").foreachBatch(publish)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    # A stream keeps the partitions it starts with, and each one stores its state after every batch, however little it holds.
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+    try:
+        return (
+            counts.writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
