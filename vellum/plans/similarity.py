@@ -155,10 +155,11 @@ def lsh_pair_recall(
 def vocabulary_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article and term of the corpus vocabulary: occurrences in the article and document frequency."""
     articles = latest(spark, tables_dir, "id", "body").select("id", remove_stop_words(ascii_tokens(F.col("body"))).alias("t"))
-    counts = articles.select("id", F.explode("t").alias("term")).groupBy("id", "term").agg(
+    # Written once: the frequencies, the search for common terms and the join all read the counts.
+    counts = cut_lineage(articles.select("id", F.explode("t").alias("term")).groupBy("id", "term").agg(
         F.count(F.lit(1)).alias("count")
-    )
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    ))
+    df = cut_lineage(counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     # A common term is held by a large share of articles: its rows are cut into blocks
     # and its single document-frequency row repeated, instead of one task taking them all.
     spread, repeat = salt_join_sides(counts, df, ["term"], "id", "df")
