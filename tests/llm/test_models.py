@@ -200,6 +200,18 @@ def test_vector_search_finds_nearly_all_neighbours(spark, spread):
     assert hits >= 0.95 * 20 * len(found)
 
 
+def test_vector_search_walks_equally_many_graphs_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SMALLEST", 20)
+    built = []
+    monkeypatch.setattr(vector_search, "stored", lambda df, name: built.append((name, df.localCheckpoint())) or built[-1][1])
+    for size in (400, 4000):
+        vectors = np.random.default_rng(8).normal(size=(size, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) / 1.5
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        assert recall(vectors, vector_search.nearest(table, table.where("vec_id % 20 = 0"), k=20).collect()) >= 0.9
+    assert [df.count() for name, df in built if name == "index"] == [16, 16]
+
+
 def test_vector_search_of_few_vectors(spark):
     table = spark.createDataFrame([(3, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<double>")
     found = vector_search.nearest(table, table, k=20).orderBy("query_id", "rank").select("query_id", "vec_id").collect()

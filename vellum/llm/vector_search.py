@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, on robust-pruned graphs.
 
-Distinct vectors are dealt over shards.  Each shard holds a directed graph: a greedy
+Distinct vectors are dealt over about 16 shards, which grow with the table, so that a query
+walks equally many graphs in a larger one.  Each shard holds a directed graph: a greedy
 search for every vector proposes neighbours, and pruning keeps a neighbour only if no
 closer one that is kept already lies much nearer to it, so edges point in all directions.  A query walks each shard's graph with a beam
 of the best vectors found so far; the shards' best are merged.
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 
 from vellum.llm.texts import stored
 
-#: Edges of a vector, width of the beam in building and in searching, and how much nearer a kept neighbour must be to replace another.
-DEGREE, BUILD_BEAM, SEARCH_BEAM, RELAXED = 48, 96, 192, 1.2
-#: Vectors in a shard, about, and queries that search it at once.
-SHARD, BLOCK = 2048, 256
+#: Edges of a vector after pruning and before it is pruned again, and how much nearer a kept neighbour must be to replace another.
+DEGREE, CROWDED, RELAXED = 48, 64, 1.2
+#: Width of the beam in building and in searching.
+BUILD_BEAM, SEARCH_BEAM = 96, 96
+#: Shards, about, however many vectors there are, the fewest and most vectors worth one, and queries that search it at once.
+SHARDS, SMALLEST, LARGEST, BLOCK = 16, 512, 1 << 17, 256
+#: Queries, about, that are sent to a shard together.
+ASKED = 1 << 14
 
 
 def search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +57,8 @@ def search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarra
         fresh = (near >= 0) & ~seen[rows[:, None], near]
         row, place = np.nonzero(fresh)
         seen[rows[row], near[row, place]] = True
-        gap = squares[near] - 2 * np.matmul(points[near], queries[rows, :, None])[:, :, 0]
-        gap[~fresh] = np.inf
+        gap = np.full(near.shape, np.inf, np.float32)
+        gap[row, place] = squares[near[row, place]] - 2 * np.einsum("ij,ij->i", points[near[row, place]], queries[rows[row]])
         every = np.concatenate([far[rows], gap], axis=1)
         order = np.argsort(every, axis=1, kind="stable")[:, :beam]
         far[rows] = np.take_along_axis(every, order, axis=1)
@@ -94,26 +99,32 @@ def pruned(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray) -> np.nd
 def graph(points: np.ndarray) -> tuple[np.ndarray, int]:
     """Edges of every point, and the point where searches start."""
     start = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
-    edges = np.full((len(points), DEGREE), -1)
+    edges = np.full((len(points), CROWDED), -1, np.int32)
     order = np.random.default_rng(0).permutation(len(points))
     order = order[order != start]
     done = 0
     while done < len(order):
         nodes = order[done : done + min(max(done, 1), BLOCK)]
         found, trail = search(points, edges, start, points[nodes], BUILD_BEAM)
-        edges[nodes] = pruned(points, nodes, np.concatenate([found, trail], axis=1))
+        edges[nodes, :DEGREE] = pruned(points, nodes, np.concatenate([found, trail], axis=1))
         source = np.repeat(nodes, DEGREE)
-        back = edges[nodes].ravel()
+        back = edges[nodes, :DEGREE].ravel()
         source, back = source[back >= 0], back[back >= 0]
         by = np.argsort(back, kind="stable")
         target, first, count = np.unique(back[by], return_index=True, return_counts=True)
-        arriving = np.full((len(target), count.max()), -1)
-        arriving[np.repeat(np.arange(len(target)), count), np.arange(len(by)) - np.repeat(first, count)] = source[by]
+        row, place = np.repeat(np.arange(len(target)), count), np.arange(len(by)) - np.repeat(first, count)
+        held = (edges[target] >= 0).sum(axis=1)
+        room = held + count <= CROWDED
+        here = room[row]
+        edges[target[row[here]], held[row[here]] + place[here]] = source[by][here]
+        arriving = np.full((len(target), count[~room].max(initial=1)), -1)
+        arriving[row[~here], place[~here]] = source[by][~here]
         for wide in (False, True):  # nodes with many new neighbours apart, to keep the arrays small
-            own = (count > DEGREE) == wide
+            own = ~room & ((count > DEGREE) == wide)
             for k in range(0, own.sum(), 512 if not wide else 16):
                 some = np.flatnonzero(own)[k : k + (512 if not wide else 16)]
-                edges[target[some]] = pruned(points, target[some], np.concatenate([edges[target[some]], arriving[some, : count[some].max()]], axis=1))
+                near = np.concatenate([edges[target[some]], arriving[some, : count[some].max()]], axis=1)
+                edges[target[some], :DEGREE], edges[target[some], DEGREE:] = pruned(points, target[some], near), -1
         done += len(nodes)
     return edges, start
 
@@ -144,7 +155,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     # The power of two below each length; the largest component is taken out first, so that no square is out of range.
     length = F.log2("top") + F.log2(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / F.col("top")) ** 2)) / 2
     classes = classes.withColumn("length", F.floor(length))
-    plan = classes.groupBy("length").agg(F.ceil(F.count("*") / SHARD).alias("parts"))  # a row for each power of two at most
+    size = min(max(classes.count() / SHARDS, SMALLEST), LARGEST)
+    plan = classes.groupBy("length").agg(F.greatest(F.lit(1), F.round(F.count("*") / size).cast("long")).alias("parts"))  # a row for each power of two at most
     plan = plan.withColumn("before", F.sum("parts").over(Window.orderBy("length")) - F.col("parts"))
     shards = plan.agg(F.sum("parts")).first()[0] or 1
 
@@ -163,18 +175,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         )
 
     dealt = classes.join(F.broadcast(plan), "length").withColumn("shard", (F.col("before") + F.pmod(F.xxhash64("v"), F.col("parts"))).cast("int"))
-    index = stored(dealt.groupBy("shard").applyInArrow(build, "shard int, start int, vectors binary, edges binary, ids array<array<bigint>>"), "index")
+    tasks = 4 * int(shards)  # more than shards, so that few tasks get two
+    index = stored(dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(build, "shard int, start int, vectors binary, edges binary, ids array<array<bigint>>"), "index")
 
     asked = taking_part(queries).select(F.col("id").alias("query"), F.col("v").alias("asked"))
-    blocks = -(-asked.count() // BLOCK) or 1
+    blocks = -(-asked.count() // ASKED) or 1
     asked = asked.groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("query", "asked")).alias("asked"))
     # Every block of queries visits every shard.
-    visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(int(shards) - 1)))).repartition("shard", "block").join(index, "shard")
+    visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(int(shards) - 1))))
+    visits = visits.repartition(tasks, "shard").join(index.repartition(tasks, "shard").hint("merge"), "shard")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield _answers(*(batch.column(c)[row] for c in ("asked", "vectors", "edges", "start", "ids")), k)
+                yield from _answers(*(batch.column(c)[row] for c in ("asked", "vectors", "edges", "start", "ids")), k)
 
     found = visits.select("asked", "vectors", "edges", "start", "ids").mapInArrow(walk, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -195,21 +209,24 @@ def _of_one_length(vectors: np.ndarray) -> np.ndarray:
     return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
 
 
-def _answers(asked, vectors, edges, start, ids, k: int) -> pa.RecordBatch:
-    """The best answers of one shard to one block of queries, with exact scores."""
-    own, queries = asked.values.field("query").to_numpy(), _matrix(asked.values.field("asked"))
-    vectors = np.frombuffer(vectors.as_buffer(), np.float64).reshape(-1, queries.shape[1])
+def _answers(asked, vectors, edges, start, ids, k: int) -> Iterator[pa.RecordBatch]:
+    """The best answers of one shard to a list of queries, with exact scores."""
+    every, towards = asked.values.field("query").to_numpy(), _matrix(asked.values.field("asked"))
+    vectors = np.frombuffer(vectors.as_buffer(), np.float64).reshape(-1, towards.shape[1])
     edges = np.frombuffer(edges.as_buffer(), "<i4").reshape(len(vectors), -1)
-    towards = queries / np.abs(queries).max(axis=1, keepdims=True)  # the length of a query changes no order
-    towards = np.column_stack([towards, np.zeros(len(queries))]).astype(np.float32)
-    near, _ = search(_of_one_length(vectors), edges, start.as_py(), towards, SEARCH_BEAM)
-    scores = np.where(near >= 0, (vectors[near] * queries[:, None]).sum(axis=2), -np.inf)
-    members = ids.as_py()
-    out = []
-    for query, row, score in zip(own.tolist(), near, scores):
-        best = np.argsort(-score, kind="stable")[: k + 1]
-        # Classes with the same score as the last one may hold smaller keys.
-        best = np.flatnonzero((score >= score[best[-1]]) & (row >= 0))
-        found = [(-score[c], i) for c in best for i in members[row[c]] if i != query]
-        out += [(query, i, -s) for s, i in sorted(found)[:k]]
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(list(zip(*out)) or [()] * 3, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
+    points, members = _of_one_length(vectors), ids.as_py()
+    for at in range(0, len(every), BLOCK):
+        own, queries = every[at : at + BLOCK], towards[at : at + BLOCK]
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)  # the length of a query changes no order
+        scaled = np.column_stack([scaled, np.zeros(len(queries))]).astype(np.float32)
+        near, _ = search(points, edges, start.as_py(), scaled, max(SEARCH_BEAM, 2 * k))
+        scores = np.where(near >= 0, (vectors[near] * queries[:, None]).sum(axis=2), -np.inf)
+        out = []
+        for query, row, score in zip(own.tolist(), near, scores):
+            best = np.argsort(-score, kind="stable")[: k + 1]
+            # Classes with the same score as the last one may hold smaller keys.
+            best = np.flatnonzero((score >= score[best[-1]]) & (row >= 0))
+            found = [(-score[c], i) for c in best for i in members[row[c]] if i != query]
+            out += [(query, i, -s) for s, i in sorted(found)[:k]]
+        columns = list(zip(*out)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
