@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from vellum.llm import run_model
 from vellum.llm.language_model import discounts
 
@@ -54,3 +56,11 @@ def test_surprise_equals_a_plain_model(spark):
             assert r.text == told[r.id] and r.extra == {"k": 1}
             assert r.runs == max(len((r.text or "").encode()) - 4, 0)
             assert math.isclose(r.total, plain(r.text), rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_packed_runs_are_whole_and_short():
+    found = np.unique(np.random.default_rng(3).integers(0, 256**5, 20_000))
+    for some in (found, found[:1], found[:0]):
+        data = run_model.packed(some)
+        assert len(data) == 5 * len(some)
+        assert run_model.unpacked(data).tolist() == some.tolist()

@@ -50,6 +50,27 @@ def _shard(run):
     return (F.shiftright(run, 8).bitwiseAND(65535) % SHARDS).cast("int")
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Runs in ascending order as five rows of bytes, the last byte's first; the other rows hardly change and compress well."""
+    return found.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :ORDER].T.tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(ORDER, -1)
+    found = np.zeros((rows.shape[1], 8), np.uint8)
+    found[:, :ORDER] = rows.T
+    return found.view("<i8").ravel()
+
+
+def _held(docs: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of the texts once, by shard and then in ascending order, and the shards."""
+    found = [np.unique(byte_runs(piece.column(text))[0]) for piece in pieces(docs.to_batches(), text)]
+    held = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
+    shards = _shard(held)
+    order = np.argsort(shards, kind="stable")
+    return held[order], shards[order]
+
+
 def run_table(texts: DataFrame) -> DataFrame:
     """``run`` and how often it occurs (``n``) in the column ``text``.  Counted within tasks first."""
 
@@ -90,25 +111,24 @@ class RunModel:
         own, short = self.discounts, self.short
 
         def ask(docs: pa.Table) -> pa.Table:
-            found = [np.unique(byte_runs(piece.column(text))[0]) for piece in pieces(docs.to_batches(), text)]
-            asked = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
-            shards = _shard(asked)
-            order = np.argsort(shards, kind="stable")
-            names, start = np.unique(shards[order], return_index=True)
-            parts = [x.tobytes() for x in np.split(asked[order], start[1:])] if len(names) else []
+            asked, shards = _held(docs, text)
+            names, start = np.unique(shards, return_index=True)
+            parts = [packed(x) for x in np.split(asked, start[1:])] if len(names) else []
             units = pa.repeat(docs.column("unit")[0].as_py(), len(names))
             return pa.table({"unit": units, "shard": pa.array(names, pa.int32()), "asked": pa.array(parts, pa.binary())})
 
         def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
-            questions = [np.frombuffer(x.as_buffer(), np.int64) for x in asked.column("asked")]
+            questions = [unpacked(x.as_buffer()) for x in asked.column("asked")]
             every, at = np.unique(np.concatenate([np.zeros(0, np.int64), *questions]), return_inverse=True)
             order = np.argsort(counts.column("run").to_numpy())
             found = interpolated(every, counts.column("run").to_numpy()[order], counts.column("n").to_numpy()[order], own, short)
             logs = np.split(-np.log(found).astype(np.float32)[at], np.cumsum([len(q) for q in questions])[:-1]) if questions else []
-            return pa.table({"unit": asked.column("unit"), "asked": asked.column("asked"), "logs": pa.array([x.tobytes() for x in logs], pa.binary())})
+            return pa.table({"unit": asked.column("unit"), "shard": asked.column("shard"), "logs": pa.array([x.tobytes() for x in logs], pa.binary())})
 
         def add_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            known = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in answers.column("asked"))])
+            # The answers come without the runs, which the unit knows: in the order of shards they fit each other.
+            known, _ = _held(docs, text)
+            answers = answers.sort_by("shard")
             logs = np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(x.as_buffer(), np.float32) for x in answers.column("logs"))])
             order = np.argsort(known)
             known, logs = known[order], logs[order]
@@ -125,7 +145,7 @@ class RunModel:
         asked = dealt.groupBy("unit").applyInArrow(ask, "unit long, shard int, asked binary").select("*", together)
         copies = F.explode(F.sequence(*(F.lit(k).cast("long") for k in (0, size // unit_bytes // TOGETHER)))).alias("units")
         counts = self.counts.select("run", "n", _shard(F.col("run")).alias("shard"), copies)
-        answers = asked.groupBy("shard", "units").cogroup(counts.groupBy("shard", "units")).applyInArrow(answer, "unit long, asked binary, logs binary")
+        answers = asked.groupBy("shard", "units").cogroup(counts.groupBy("shard", "units")).applyInArrow(answer, "unit long, shard int, logs binary")
         result = docs.withColumns({"runs": F.lit(0).cast("long"), "total": F.lit(0.0)}).schema
         return dealt.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(add_up, result)
 
