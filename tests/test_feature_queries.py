@@ -10,6 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 
 import xml_oracle
 from conftest import data_dir
+from vellum.operators import features as feat
 from vellum.plans import clustering, corpus, points, similarity
 
 SCALE = "odd"
@@ -153,6 +154,23 @@ def test_recall_counts_the_pairs_of_both_joins(spark):
     assert found.recall == pytest.approx(len(hashed) / len(true)) and found.precision == (1 if hashed else None)
 
 
+def test_texts_are_read_once_to_count_and_weigh_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    texts = [(1, "red green blue"), (2, "red green"), (3, None), (4, "the")]
+    articles = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2).map(seen), "id long, body string")
+    model, featured = feat.fit_counts(feat.body_weighting(64), articles, "id", "tokens")
+    found = {r.id: (r.tokens, r.rawFeatures, r.features) for r in featured.collect()}
+    assert featured.columns == ["id", "tokens", "rawFeatures", "features"] and read.value == len(texts)
+    plain = feat.body_weighting(64).fit(articles).transform(articles)
+    assert found == {r.id: (r.tokens, r.rawFeatures, r.features) for r in plain.collect()}
+    assert found == {r.id: (r.tokens, r.rawFeatures, r.features) for r in model.transform(articles).collect()}
+
+
 def test_neighbours_of_new_articles_are_known_ones(spark, rows):
     day = Counter(r["harvest_day"] for r in rows if r["harvest_day"] > "2016-06").most_common(1)[0][0]
     found = {}
