@@ -1,7 +1,7 @@
 """Feature, preview and cluster queries against plain Python over the same records."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from math import ceil, log
 
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ from pyspark.ml.feature import StopWordsRemover
 import xml_oracle
 from conftest import data_dir
 from vellum.operators import features as feat
+from vellum.operators import similarity as sim
 from vellum.plans import clustering, corpus, points, similarity
 
 SCALE = "odd"
@@ -171,6 +172,25 @@ def test_texts_are_read_once_to_count_and_weigh_them(spark):
     assert found == {r.id: (r.tokens, r.rawFeatures, r.features) for r in model.transform(articles).collect()}
 
 
+def _no_pairs(*_, **__):
+    raise AssertionError("pairs of single articles are not needed")
+
+
+def test_categories_are_compared_by_distinct_sets(spark, monkeypatch):
+    linked = defaultdict(set)
+    _, featured = similarity._body_features(spark, data_dir(SCALE), 20)
+    for r in sim.exact_join(feat.article_sets(featured), 0.3).collect():
+        linked[r.id1].add(r.id2)
+    cats = {r.id: (r.categories or [None])[0] for r in corpus.latest(spark, data_dir(SCALE), "id", "categories").collect()}
+    want = {
+        c: (len(own), sum(bool(linked[i]) for i in own), sum(any(cats[j] != c for j in linked[i]) for i in own))
+        for c in set(cats.values()) for own in [[i for i in cats if cats[i] == c]]
+    }
+    monkeypatch.setattr(sim, "listed_pairs", _no_pairs)
+    found = similarity.category_similarity_summary(spark, data_dir(SCALE), num_features=20, threshold=0.3).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == want
+
+
 def test_neighbours_of_new_articles_are_known_ones(spark, rows):
     day = Counter(r["harvest_day"] for r in rows if r["harvest_day"] > "2016-06").most_common(1)[0][0]
     found = {}
