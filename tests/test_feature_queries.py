@@ -191,6 +191,15 @@ def test_categories_are_compared_by_distinct_sets(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in found} == want
 
 
+def test_cluster_agreement_is_counted_by_distinct_sets(spark, monkeypatch):
+    cluster = {r.id: r.prediction for r in clustering.article_clustering_run(spark, data_dir(SCALE)).collect()}
+    pairs = similarity.exact_jaccard_pairs(spark, data_dir(SCALE), num_features=20, threshold=0.3).where("id1 < id2").collect()
+    same = sum(cluster[r.id1] == cluster[r.id2] for r in pairs)
+    monkeypatch.setattr(sim, "listed_pairs", _no_pairs)
+    found = clustering.cluster_pair_agreement(spark, data_dir(SCALE), threshold=0.3, num_features=20).first()
+    assert 0 < same < len(pairs) and tuple(found) == (len(pairs), same, same / len(pairs))
+
+
 def test_neighbours_of_new_articles_are_known_ones(spark, rows):
     day = Counter(r["harvest_day"] for r in rows if r["harvest_day"] > "2016-06").most_common(1)[0][0]
     found = {}
