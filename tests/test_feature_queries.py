@@ -176,6 +176,12 @@ def _no_pairs(*_, **__):
     raise AssertionError("pairs of single articles are not needed")
 
 
+def test_recall_is_counted_by_distinct_sets(spark, monkeypatch):
+    monkeypatch.setattr(sim, "listed_pairs", _no_pairs)
+    found = similarity.lsh_pair_recall(spark, data_dir(SCALE), num_features=20).first()
+    assert found.true_pairs >= found.found_pairs == found["both"] > 0
+
+
 def test_categories_are_compared_by_distinct_sets(spark, monkeypatch):
     linked = defaultdict(set)
     _, featured = similarity._body_features(spark, data_dir(SCALE), 20)
