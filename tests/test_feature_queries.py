@@ -12,7 +12,7 @@ import xml_oracle
 from conftest import data_dir
 from vellum.operators import features as feat
 from vellum.operators import similarity as sim
-from vellum.plans import clustering, corpus, points, similarity
+from vellum.plans import clustering, corpus, points, similarity, subfields
 
 SCALE = "odd"
 
@@ -206,6 +206,19 @@ def test_cluster_agreement_is_counted_by_distinct_sets(spark, monkeypatch):
     assert 0 < same < len(pairs) and tuple(found) == (len(pairs), same, same / len(pairs))
 
 
+def test_newest_versions_are_found_with_counts_not_texts(spark):
+    table = subfields.structure_table(spark, data_dir(SCALE))
+    shuffled = [line for line in table._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert shuffled and not any({"paragraphs", "body", "affiliations"} & set(re.split(r"\W+", line)) for line in shuffled)
+    articles = {r.id: r for r in corpus.article_upsert(spark, data_dir(SCALE)).collect()}
+    found = table.collect()
+    assert found
+    for r in found:
+        a = articles[r.id]
+        counts = (len(a.authors or []), -1 if a.pages_count is None else a.pages_count, a.figures_count or 0, len(a.paragraphs), len(a.sections))
+        assert (r.n_authors, r.n_pages, r.n_figures, r.n_paragraphs, r.n_sections) == counts
+
+
 def test_neighbours_of_new_articles_are_known_ones(spark, rows):
     day = Counter(r["harvest_day"] for r in rows if r["harvest_day"] > "2016-06").most_common(1)[0][0]
     found = {}

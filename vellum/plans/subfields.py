@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from vellum.functions.text import word_count
 from vellum.functions.vectors import vector_struct
-from vellum.operators.articles import field_subject, latest_articles
-from vellum.operators.profile import markup
-from vellum.functions.xmltext import PREFIX, element_count
+from vellum.operators import articles as fields
+from vellum.functions.xmltext import PREFIX, element_count, without_comments
 from vellum.plans.corpus import records
 from vellum.session import cut_lineage
 
@@ -23,27 +22,29 @@ FEATURES = [
 
 
 def structure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current articles with a field subject, their label and ten structure counts."""
-    xml = markup(F.col("xml"))
+    """Current articles with a field subject, their label and ten structure counts.
+
+    Everything is counted where a record is parsed, so that no text but the record's own is shuffled to find the newest version.
+    """
+    rec, xml = F.col("rec"), F.col("xml")
+    text = rec["metadata"]["article"]["body"]
+    names = fields.authors(rec)
     bibr = r"<" + PREFIX + r"xref\s[^>]*?\bref-type\s*=\s*[\"']bibr[\"']"
-    extra = [
-        field_subject(F.col("rec")).alias("label"),
-        (element_count(xml, "disp-formula") + element_count(xml, "inline-formula")).alias("formulas"),
-        F.regexp_count(xml, F.lit(bibr)).cast("int").alias("citations"),
-        element_count(xml, "table-wrap").alias("tables"),
-        element_count(xml, "ref").alias("references"),
-    ]
-    cur = latest_articles(records(spark, tables_dir), extra, apply_deletions=True).where(F.col("label").isNotNull())
-    return cur.select(
-        "id", "label",
-        F.when(F.col("authors").isNotNull(), F.size("authors")).otherwise(0).cast("double").alias("n_authors"),
-        F.coalesce(F.col("pages_count"), F.lit(-1)).cast("double").alias("n_pages"),
-        F.coalesce(F.col("figures_count"), F.lit(0)).cast("double").alias("n_figures"),
-        F.size("paragraphs").cast("double").alias("n_paragraphs"),
-        F.size("sections").cast("double").alias("n_sections"),
-        word_count(F.col("body")).cast("double").alias("n_words"),
-        *[F.col(c).cast("double").alias(c) for c in ("formulas", "citations", "tables", "references")],
-    )
+    counts = {
+        "n_authors": F.when(names.isNotNull(), F.size(names)).otherwise(0),
+        "n_pages": F.coalesce(fields.page_count(rec), F.lit(-1)),
+        "n_figures": F.coalesce(fields.figure_count(xml), F.lit(0)),
+        "n_paragraphs": F.size(fields.paragraphs(text)),
+        "n_sections": F.size(fields.sections(text)),
+        "n_words": word_count(fields.body(rec)),
+        "formulas": element_count(xml, "disp-formula") + element_count(xml, "inline-formula"),
+        "citations": F.regexp_count(without_comments(xml), F.lit(bibr)),
+        "tables": element_count(xml, "table-wrap"),
+        "references": element_count(xml, "ref"),
+    }
+    extra = [fields.field_subject(rec).alias("label"), *(count.cast("double").alias(name) for name, count in counts.items())]
+    current = fields.latest_articles(records(spark, tables_dir), extra, apply_deletions=True, columns=["id"])
+    return current.where(F.col("label").isNotNull()).select("id", "label", *FEATURES)
 
 
 def subfield_classifier(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
