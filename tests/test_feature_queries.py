@@ -12,6 +12,7 @@ import xml_oracle
 from conftest import data_dir
 from vellum.operators import features as feat
 from vellum.operators import similarity as sim
+from vellum.operators.articles import latest_articles
 from vellum.plans import clustering, corpus, points, similarity, subfields
 
 SCALE = "odd"
@@ -210,7 +211,7 @@ def test_newest_versions_are_found_with_counts_not_texts(spark):
     table = subfields.structure_table(spark, data_dir(SCALE))
     shuffled = [line for line in table._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
     assert shuffled and not any({"paragraphs", "body", "affiliations"} & set(re.split(r"\W+", line)) for line in shuffled)
-    articles = {r.id: r for r in corpus.article_upsert(spark, data_dir(SCALE)).collect()}
+    articles = {r.id: r for r in latest_articles(corpus.records(spark, data_dir(SCALE)), apply_deletions=True).collect()}
     found = table.collect()
     assert found
     for r in found:
