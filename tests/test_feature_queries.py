@@ -111,6 +111,13 @@ def test_saved_model_gives_the_same_signatures(spark):
     assert sorted(similarity.model_sink(spark, folder).collect()) == sorted(similarity.minhash_signatures(spark, folder).collect())
 
 
+def test_saved_model_hashes_the_articles_its_run_stored(spark, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(similarity, "latest", lambda *args: parsed.append(args) or corpus.latest(*args))
+    assert similarity.model_sink(spark, data_dir("sf0.001")).count() > 0
+    assert len(parsed) == 1
+
+
 def test_points_belong_to_the_nearest_centre(spark):
     found = points.kmeans_cluster(spark, data_dir("sf0.001")).collect()
     groups = {k: [(r.x, r.y) for r in found if r.prediction == k] for k in range(3)}
