@@ -114,6 +114,14 @@ def test_tag_vocabulary_and_schema_profile_match_brute_force(spark):
     assert paths == {k: (v, repeat[k]) for k, v in want_paths.items()}
 
 
+def test_instructions_are_neither_elements_nor_text(spark):
+    # A made-up record: one figure inside another, and an instruction and a comment that name the element.
+    body = '<fig>a<?note <fig> ?>b<x:fig id="1">c</x:fig><fig/>d</fig ><figure>e</figure><!-- <fig> --><fig n="2"/><fig>&lt;f</fig>'
+    record = f'<record xmlns:x="urn:x"><metadata><article><body>{body}</body></article></metadata></record>'
+    root = _tree({"2016/2016-01-01_2016-01-02/records00000.xml.gz": [record]})
+    assert sorted(r.text for r in harvest.xml_scan_elements(spark, root, "fig").collect()) == ["", "<f", "abcd"]
+
+
 def test_element_scans_match_brute_force(spark):
     from collections import defaultdict
 
